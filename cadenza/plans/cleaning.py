@@ -78,7 +78,7 @@ SELECT id, acousticness, analysis_url, danceability, duration, energy, instrumen
        liveness, loudness, mode, speechiness, tempo, time_signature, valence
 FROM audio_features
 """
-RELEASE_MONTH_EXPR = with_clean(f"SELECT id, release_date, {MONTH_EXPR} AS releaseDate FROM clean_albums")
+RELEASE_MONTH_SQL = with_clean(f"SELECT id, release_date, {MONTH_EXPR} AS releaseDate FROM clean_albums")
 _TEXTS = """
 SELECT DISTINCT text FROM (
   SELECT popularity AS text FROM tracks UNION ALL SELECT popularity FROM albums
