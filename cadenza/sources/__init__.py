@@ -1,6 +1,6 @@
 """Reading raw exports and stored tables; writing and laying out results."""
 
-from cadenza.sources.catalog import Catalog, conform, load_catalog, read_csv
+from cadenza.sources.catalog import Catalog, catalog_summary, conform, load_catalog, read_csv
 from cadenza.sources.store import (
     TableStore,
     export_search_documents,
@@ -13,6 +13,7 @@ from cadenza.sources.store import (
 __all__ = [
     "Catalog",
     "TableStore",
+    "catalog_summary",
     "conform",
     "export_search_documents",
     "load_catalog",

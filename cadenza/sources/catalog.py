@@ -32,6 +32,9 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+NULL_MARKER = "\u0000"
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -55,6 +58,10 @@ def read_csv(
         .option("escape", '"')
         .option("multiLine", multi_line)
         .option("mode", "FAILFAST")
+        # Unquoted empty fields take the null marker and become null; a quoted empty
+        # field stays the empty string. The marker text itself never occurs in exports.
+        .option("nullValue", NULL_MARKER)
+        .option("emptyValue", "")
     )
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
@@ -141,3 +148,18 @@ class Catalog:
         from cadenza.operators.cleaning import clean_artists
 
         return clean_artists(self.raw("artists"))
+
+
+def catalog_summary(spark: SparkSession, tables: Mapping[str, DataFrame],
+                    specs: Mapping[str, list[tuple[str, int]]]) -> DataFrame:
+    """One row per loaded table: table_name, row_count and index_keys (``'column:1'``
+    or ``'column:-1'`` in manifest order). The counts run as one union of partial counts."""
+    from functools import reduce
+
+    parts = []
+    for name, df in tables.items():
+        keys = [f"{c}:{d}" for c, d in specs.get(name, [])]
+        parts.append(df.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count",
+            F.array(*[F.lit(k) for k in keys]).cast("array<string>").alias("index_keys")))
+    return reduce(DataFrame.unionAll, parts)
