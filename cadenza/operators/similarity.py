@@ -202,23 +202,72 @@ def pair_distances(rows: DataFrame, value_columns: list[str], tiles: int) -> Dat
                         norm.alias("norm"))
 
 
+def _tile_rows(rows: DataFrame, tiles: int, side: str) -> DataFrame:
+    own = F.pmod(F.xxhash64("track_id"), F.lit(tiles)).cast("int")
+    peers = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
+    if side == "ori":
+        return rows.withColumn("_row_tile", own).withColumn("_col_tile", peers)
+    return rows.withColumn("_col_tile", own).withColumn("_row_tile", peers)
+
+
+def _nearest_in_tile_pair(value_columns: list[str], k: int):
+    """Per tile pair: each ori track's ``k`` nearest sea tracks, by numpy."""
+    import numpy as np
+    import pandas as pd
+
+    def top_k(ori: pd.DataFrame, sea: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"ori_track_id": pd.Series([], dtype=object),
+                              "sea_track_id": pd.Series([], dtype=object),
+                              "norm": pd.Series([], dtype="float64")})
+        if ori.empty or sea.empty:
+            return empty
+        ori = ori.sort_values("track_id", kind="stable")
+        sea = sea.sort_values("track_id", kind="stable")
+        a = ori[value_columns].to_numpy(dtype="float64")
+        b = sea[value_columns].to_numpy(dtype="float64")
+        dist = np.empty((len(a), len(b)))
+        for start in range(0, len(a), 256):
+            # Blocks of ori rows bound the temporary difference tensor.
+            diff = a[start:start + 256, None, :] - b[None, :, :]
+            dist[start:start + 256] = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+        # Collapse rows to tracks: the track distance is the smallest row distance.
+        ori_ids, ori_start = np.unique(ori["track_id"].to_numpy(), return_index=True)
+        sea_ids, sea_start = np.unique(sea["track_id"].to_numpy(), return_index=True)
+        dist = np.minimum.reduceat(dist, sea_start, axis=1)
+        dist = np.minimum.reduceat(dist, ori_start, axis=0)
+        dist[ori_ids[:, None] == sea_ids[None, :]] = np.inf
+        # Sea tracks are in id order, so a stable sort breaks distance ties by id.
+        take = min(k, len(sea_ids))
+        order = np.argsort(dist, axis=1, kind="stable")[:, :take]
+        best = np.take_along_axis(dist, order, axis=1)
+        keep = np.isfinite(best)
+        return pd.DataFrame({
+            "ori_track_id": np.repeat(ori_ids, take)[keep.ravel()],
+            "sea_track_id": sea_ids[order].ravel()[keep.ravel()],
+            "norm": best.ravel()[keep.ravel()],
+        }) if keep.any() else empty
+
+    return top_k
+
+
 def nearest_tracks(rows: DataFrame, value_columns: list[str], tiles: int,
                    k: int = NEIGHBOURS) -> DataFrame:
     """For each track: its ``k`` nearest other tracks (rank 1..k, ties by track id).
 
     The distance between two tracks is the smallest distance between their feature rows.
-    A track's rows share one tile, so its distance to another track is final inside one
-    tile pair; each tile pair keeps only its ``k`` best candidates per track before the
-    one shuffle by track, which therefore moves at most ``T * k`` rows per track.
+    Rows meet in the tile grid of :func:`tile_pairs`, but instead of materializing every
+    pair, each tile pair (about ``rows_per_tile`` rows a side) is scored as one numpy
+    distance matrix and keeps only its ``k`` best candidates per track. A track's rows
+    share one tile, so each candidate distance is final; the one shuffle by track then
+    moves at most ``T * k`` rows per track to pick the overall ``k``.
     """
-    pairs = tile_pairs(rows.select("track_id", "artist_id", *value_columns), tiles)
-    norm = euclidean_distance([f"ori_{c}" for c in value_columns],
-                              [f"sea_{c}" for c in value_columns])
-    best = pairs.groupBy("_row_tile", "_col_tile", "ori_track_id", "sea_track_id").agg(
-        F.min(norm).alias("norm"))
-    local = Window.partitionBy("_row_tile", "_col_tile", "ori_track_id").orderBy(
-        "norm", "sea_track_id")
-    candidates = best.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k)
+    base = rows.select("track_id", *[F.col(c).cast("double") for c in value_columns])
+    ori = _tile_rows(base, tiles, "ori").groupBy("_row_tile", "_col_tile")
+    sea = _tile_rows(base, tiles, "sea").groupBy("_row_tile", "_col_tile")
+    fn = _nearest_in_tile_pair(value_columns, k)
+    candidates = ori.cogroup(sea).applyInPandas(
+        lambda left, right: fn(left, right),
+        "ori_track_id string, sea_track_id string, norm double")
     final = Window.partitionBy("ori_track_id").orderBy("norm", "sea_track_id")
     return (
         candidates.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= k)

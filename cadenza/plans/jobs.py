@@ -116,12 +116,14 @@ def popularity_charts(spark: SparkSession, root: str, store: TableStore | None =
 
 def track_similarity_job(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """The similarity job: features, PCA, scaling and the distance of every pair of
-    eligible feature rows of different tracks, stored as ``SimTrack``."""
+    eligible feature rows of different tracks, stored as ``SimTrack`` (ori_track_id,
+    sea_track_id, norm; a track with two eligible artists has two rows per partner)."""
     store = _store(spark, store, "similarity")
     s = SimilarityInputs(spark, root)
     rows = s.scaled_columns
-    pairs = sim.pair_distances(rows, SCALED, s.tiles(rows))
-    store.write_clustered(pairs, "SimTrack", SIMILARITY_KEYS)
+    pairs = sim.pair_distances(rows, SCALED, s.tiles(rows)).select(
+        "ori_track_id", "sea_track_id", "norm")
+    store.write_clustered(pairs, "SimTrack", SIMILARITY_KEYS, layout="hash")
     return store.read("SimTrack")
 
 

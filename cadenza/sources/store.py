@@ -109,19 +109,29 @@ class TableStore:
         return int(obs.get["rows"])
 
     def write_clustered(self, df: DataFrame, name: str,
-                        keys: Sequence[tuple[str, int]]) -> int:
+                        keys: Sequence[tuple[str, int]], layout: str = "range") -> int:
         """Replace the table with ``df`` laid out by its lookup keys.
 
-        Rows are range-partitioned on the keys and sorted within each partition, so files
-        cover disjoint ranges of the leading key and Parquet min/max statistics let a
-        lookup of one key value skip every other file and row group. The leading key
-        decides the pruning; later keys order rows within a run of equal leading keys.
+        ``layout="range"``: rows are range-partitioned on the keys and sorted within each
+        partition, so files cover disjoint ranges of the leading key and Parquet min/max
+        statistics let a lookup of one key value skip every other file and row group.
+        Range bounds come from a sample of ``df``, which costs one extra pass over it.
+
+        ``layout="hash"``: rows are hash-partitioned on the leading key and sorted within
+        each file, with no sampling pass. All rows of one key value land in one file, in
+        key order, so row-group statistics still confine a lookup to one row group; use it
+        for large derived tables that would be expensive to compute twice.
         """
         if not keys:
             return self.replace(df, name)
         order = [F.col(c).asc_nulls_last() if d >= 0 else F.col(c).desc_nulls_last()
                  for c, d in keys]
-        laid_out = df.repartitionByRange(*order).sortWithinPartitions(*order)
+        if layout == "hash":
+            laid_out = df.repartition(F.col(keys[0][0])).sortWithinPartitions(*order)
+        elif layout == "range":
+            laid_out = df.repartitionByRange(*order).sortWithinPartitions(*order)
+        else:
+            raise ValueError(f"unknown layout {layout!r}")
         return self.replace(laid_out, name)
 
 
@@ -142,6 +152,19 @@ def export_search_documents(df: DataFrame, target: str, fmt: str = "json",
     return int(obs.get["rows"])
 
 
+def input_signature(spark: SparkSession, df: DataFrame) -> str:
+    """A digest of the files ``df`` reads: their paths, sizes and modification times.
+
+    It changes whenever an input file is added, removed or rewritten.
+    """
+    entries = []
+    for path in sorted(df.inputFiles()):
+        fs, jpath = _hadoop_fs(spark, path)
+        status = fs.getFileStatus(jpath)
+        entries.append((path, int(status.getLen()), int(status.getModificationTime())))
+    return fingerprint(files=entries)
+
+
 def fingerprint(**params) -> str:
     """A short stable digest of the parameters a saved result depends on."""
     text = json.dumps(params, sort_keys=True, default=str)
