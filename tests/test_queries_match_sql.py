@@ -1,4 +1,4 @@
-"""Each query that has reference SQL returns the same rows as DuckDB over the same tables."""
+"""Each query whose result SQL states returns the same rows as DuckDB over the same tables."""
 
 import pytest
 
