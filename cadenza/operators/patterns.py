@@ -19,10 +19,15 @@ def fit_patterns(baskets: DataFrame, min_support: float = MIN_SUPPORT,
                  min_confidence: float = MIN_CONFIDENCE,
                  num_partitions: int | None = None) -> FPGrowthModel:
     """Fit FP-growth on ``baskets.items``; an itemset is frequent when it occurs in at
-    least ``ceil(min_support * number of baskets)`` baskets."""
-    fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence)
-    if num_partitions:
-        fp = fp.setNumPartitions(num_partitions)
+    least ``ceil(min_support * number of baskets)`` baskets.
+
+    Item groups are sharded over ``num_partitions`` tasks, by default the cluster's
+    parallelism, so the conditional trees spread over every executor whatever the
+    partitioning of the baskets.
+    """
+    parts = num_partitions or baskets.sparkSession.sparkContext.defaultParallelism
+    fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence,
+                  numPartitions=parts)
     return fp.fit(baskets.select("items"))
 
 

@@ -114,14 +114,15 @@ def embed_genres(features: DataFrame, size: int = 1, min_count: int = 0, seed: i
     token vectors.
 
     Training rows are sorted first and the seed is fixed, so a refit on the same rows
-    gives the same vectors.
+    gives the same vectors. Training runs in ``num_partitions`` tasks (default one):
+    Spark averages the vectors of several partitions, but it deals sentences to them in
+    shuffle-fetch order, so only a single partition repeats exactly. The sentences are a
+    few genre words per eligible credit.
     """
     tokens = features if "tokens" in features.columns else genre_tokens(features)
     training = tokens.select("artist_id", "track_id", "tokens").orderBy("artist_id", "track_id")
     w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol="tokens",
-                   outputCol="genreVec")
-    if num_partitions:
-        w2v = w2v.setNumPartitions(num_partitions)
+                   outputCol="genreVec", numPartitions=num_partitions or 1)
     return w2v.fit(training).transform(tokens)
 
 
