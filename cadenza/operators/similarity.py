@@ -163,9 +163,19 @@ def vector_columns(df: DataFrame, vector: str, k: int, prefix: str = "v") -> Dat
 # ---------------------------------------------------------------------------------------
 
 
-def tile_count(rows: int, rows_per_tile: int = 1024, max_tiles: int = 256) -> int:
-    """Tiles per side so a tile pair holds about ``rows_per_tile`` squared pairs."""
-    return max(1, min(max_tiles, math.ceil(rows / rows_per_tile)))
+def tile_count(rows: int, parallelism: int = 1, rows_per_tile: int = 1024,
+               max_tiles: int = 256) -> int:
+    """Tiles per side: a tile pair holds at most about ``rows_per_tile`` squared pairs, and
+    there are at least four tile pairs per task slot so the grid balances over the cluster."""
+    by_size = math.ceil(rows / rows_per_tile)
+    by_slots = math.ceil(math.sqrt(4 * max(1, parallelism)))
+    return max(1, min(max_tiles, max(by_size, by_slots)))
+
+
+def _grid(df: DataFrame, tiles: int) -> DataFrame:
+    # An explicit partition count: the replicated rows are small, the pairs they yield are
+    # not, and adaptive coalescing would otherwise pack the whole grid into a few tasks.
+    return df.repartition(tiles * tiles, "_row_tile", "_col_tile")
 
 
 def _tiled(rows: DataFrame, tiles: int, side: str) -> DataFrame:
@@ -173,8 +183,8 @@ def _tiled(rows: DataFrame, tiles: int, side: str) -> DataFrame:
     peers = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
     renamed = [F.col(c).alias(f"{side}_{c}") for c in rows.columns]
     if side == "ori":
-        return rows.select(*renamed, own.alias("_row_tile")).withColumn("_col_tile", peers)
-    return rows.select(*renamed, own.alias("_col_tile")).withColumn("_row_tile", peers)
+        return _grid(rows.select(*renamed, own.alias("_row_tile")).withColumn("_col_tile", peers), tiles)
+    return _grid(rows.select(*renamed, own.alias("_col_tile")).withColumn("_row_tile", peers), tiles)
 
 
 def tile_pairs(rows: DataFrame, tiles: int) -> DataFrame:
@@ -207,8 +217,8 @@ def _tile_rows(rows: DataFrame, tiles: int, side: str) -> DataFrame:
     own = F.pmod(F.xxhash64("track_id"), F.lit(tiles)).cast("int")
     peers = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
     if side == "ori":
-        return rows.withColumn("_row_tile", own).withColumn("_col_tile", peers)
-    return rows.withColumn("_col_tile", own).withColumn("_row_tile", peers)
+        return _grid(rows.withColumn("_row_tile", own).withColumn("_col_tile", peers), tiles)
+    return _grid(rows.withColumn("_col_tile", own).withColumn("_row_tile", peers), tiles)
 
 
 def _nearest_in_tile_pair(value_columns: list[str], k: int):

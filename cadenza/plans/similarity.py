@@ -96,7 +96,7 @@ class SimilarityInputs:
         return self._scaled
 
     def tiles(self, rows: DataFrame) -> int:
-        return sim.tile_count(rows.count())
+        return sim.tile_count(rows.count(), self.spark.sparkContext.defaultParallelism)
 
 
 SCALED = [f"v{i}" for i in range(sim.DIMENSIONS)]
