@@ -44,3 +44,31 @@ def association_rules(model: FPGrowthModel) -> DataFrame:
         F.col("confidence").cast("double").alias("confidence"),
         F.col("lift").cast("double").alias("lift"),
         F.col("support").cast("double").alias("support"))
+
+
+def rules_from_itemsets(itemsets: DataFrame, baskets: int,
+                        min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Association rules derived from stored frequent itemsets, without mining again.
+
+    Every frequent itemset S of two or more items yields one candidate per item y: the
+    antecedent S - {y} is itself frequent (support is anti-monotone), so an equi-join on
+    the sorted antecedent finds freq(X), and one on the singleton finds freq(y). The work
+    is linear in the total size of the itemsets.
+    """
+    sets = itemsets.select(F.array_sort("items").alias("items"), "freq")
+    candidates = sets.where(F.size("items") >= 2).select(
+        "items", F.col("freq").alias("joint"), F.explode("items").alias("y"))
+    candidates = candidates.select(
+        F.array_remove("items", F.col("y")).alias("antecedent"), "y", "joint")
+    antecedents = sets.select(F.col("items").alias("antecedent"), F.col("freq").alias("base"))
+    singles = sets.where(F.size("items") == 1).select(
+        F.col("items")[0].alias("y"), F.col("freq").alias("single"))
+    confidence = F.col("joint") / F.col("base")
+    return (
+        candidates.join(antecedents, "antecedent").join(singles, "y")
+        .where(confidence >= min_confidence)
+        .select("antecedent", F.array("y").alias("consequent"),
+                confidence.cast("double").alias("confidence"),
+                (confidence / (F.col("single") / F.lit(baskets))).cast("double").alias("lift"),
+                (F.col("joint") / F.lit(baskets)).cast("double").alias("support"))
+    )

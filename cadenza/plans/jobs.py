@@ -132,14 +132,19 @@ def playlist_patterns_job(spark: SparkSession, root: str, store: TableStore | No
                           min_confidence: float = patterns.MIN_CONFIDENCE,
                           show: int = 20) -> DataFrame:
     """The pattern job: baskets (saved as a reusable intermediate), frequent itemsets and
-    association rules, both stored; prints ``show`` rows of each and returns the rules."""
+    association rules, both stored; prints ``show`` rows of each and returns the rules.
+
+    Baskets are mined once; the rules are derived from the stored itemsets."""
     store = _store(spark, store, "patterns")
     catalog = Catalog(spark, root)
     baskets = materialize(spark, store.path("_baskets"), lambda: build_baskets(catalog),
                           query="playlist_baskets", source=catalog.root)
     model = patterns.fit_patterns(baskets, min_support, min_confidence)
     store.replace(patterns.frequent_itemsets(model), "FrequentItemsets")
-    store.replace(patterns.association_rules(model), "AssociationRules")
+    # Rules come from the stored itemsets: the model would mine the baskets again.
+    rules = patterns.rules_from_itemsets(store.read("FrequentItemsets"), baskets.count(),
+                                         min_confidence)
+    store.replace(rules, "AssociationRules")
     if show:
         store.read("FrequentItemsets").orderBy(F.col("freq").desc(), "items").show(show, False)
         store.read("AssociationRules").orderBy(F.col("confidence").desc(), "antecedent",

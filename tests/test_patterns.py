@@ -64,6 +64,19 @@ def test_mining_matches_brute_force(spark, data_dir, folder):
         assert got_rules[k] == pytest.approx(v, rel=1e-12)
 
 
+def test_rules_from_stored_itemsets_match_the_model(spark, sf01):
+    baskets = playlists.playlist_baskets(spark, sf01)
+    model = patterns.fit_patterns(baskets)
+    want = {(tuple(r.antecedent), tuple(r.consequent)): (r.confidence, r.lift, r.support)
+            for r in patterns.association_rules(model).collect()}
+    derived = patterns.rules_from_itemsets(patterns.frequent_itemsets(model), baskets.count())
+    got = {(tuple(r.antecedent), tuple(r.consequent)): (r.confidence, r.lift, r.support)
+           for r in derived.collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, rel=1e-12)
+
+
 def test_reach_estimates_within_tolerance(spark, sf01):
     from pyspark.sql import functions as F
 
