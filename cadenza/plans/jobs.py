@@ -20,7 +20,7 @@ from cadenza.plans.playlists import build_baskets
 from cadenza.plans.similarity import SCALED, SimilarityInputs
 from cadenza.operators import similarity as sim
 from cadenza.sources import Catalog, TableStore, export_search_documents, materialize
-from cadenza.sources.store import new_run_folder
+from cadenza.sources.store import new_run_folder, run_concurrently
 
 CLEANERS = {"tracks": clean_tracks, "albums": clean_albums, "artists": clean_artists}
 
@@ -50,13 +50,13 @@ def _store(spark: SparkSession, store: TableStore | None, label: str) -> TableSt
 def store_catalog(catalog: Catalog, store: TableStore, names=None) -> dict[str, int]:
     """Read raw tables by declared schema, clean tracks, albums and artists, and replace
     each stored table, laid out by its lookup keys. Returns rows stored per table."""
-    counts = {}
-    for name in names or list(schemas.RAW_TABLES):
+    def write(name):
         df = catalog.raw(name)
         if name in CLEANERS:
             df = CLEANERS[name](df)
-        counts[name] = store.write_clustered(df, name, schemas.INDEX_KEYS.get(name, []))
-    return counts
+        return lambda: store.write_clustered(df, name, schemas.INDEX_KEYS.get(name, []))
+
+    return run_concurrently({name: write(name) for name in names or list(schemas.RAW_TABLES)})
 
 
 def ingest_catalog(spark: SparkSession, root: str, store: TableStore | None = None,
@@ -96,8 +96,10 @@ def chart_tables(store: TableStore) -> dict[str, DataFrame]:
 def run_popularity_charts(store: TableStore) -> DataFrame:
     """Compute the eight charts from the stored clean catalog and replace each stored
     chart, laid out by its sort keys. Returns (chart, row_count)."""
-    counts = {name: store.write_clustered(df, name, CHART_KEYS[name])
-              for name, df in chart_tables(store).items()}
+    def write(name, df):
+        return lambda: store.write_clustered(df, name, CHART_KEYS[name])
+
+    counts = run_concurrently({name: write(name, df) for name, df in chart_tables(store).items()})
     schema = StructType([StructField("chart", StringType()), StructField("row_count", LongType())])
     return store.spark.createDataFrame(sorted(counts.items()), schema)
 

@@ -15,12 +15,7 @@ from cadenza.operators import similarity as sim
 from cadenza.plans.oracle_sql import with_clean
 from cadenza.schemas import AUDIO_COLUMNS
 from cadenza.sources import Catalog
-from cadenza.sources.store import ensure_checkpoint_dir, input_signature
-
-# Checkpointed stages per (application, catalog inputs): the queries of one session that
-# need the same fitted vectors share them. Keys include a signature of the input files,
-# so a rewritten catalog is never served stale vectors.
-_CHECKPOINTS: dict[tuple, DataFrame] = {}
+from cadenza.sources.store import reuse_checkpoint
 
 
 class SimilarityInputs:
@@ -31,19 +26,6 @@ class SimilarityInputs:
         self.catalog = Catalog(spark, root)
         self._features = None
         self._scaled = None
-        self._signature = None
-
-    def _key(self, stage: str) -> tuple:
-        if self._signature is None:
-            self._signature = input_signature(self.spark, self.track_features)
-        return (self.spark.sparkContext.applicationId, self.catalog.root, self._signature, stage)
-
-    def _checkpointed(self, stage: str, build) -> DataFrame:
-        key = self._key(stage)
-        if key not in _CHECKPOINTS:
-            ensure_checkpoint_dir(self.spark)
-            _CHECKPOINTS[key] = build().checkpoint(eager=True)
-        return _CHECKPOINTS[key]
 
     @property
     def eligible_artists(self) -> DataFrame:
@@ -70,8 +52,9 @@ class SimilarityInputs:
     def complete_features(self) -> DataFrame:
         """Feature rows without nulls, checkpointed: the input of every model fit."""
         if self._features is None:
-            self._features = self._checkpointed(
-                "features", lambda: sim.complete_rows(self.track_features))
+            features = self.track_features
+            self._features = reuse_checkpoint(self.spark, "similarity-features", features,
+                                              lambda: sim.complete_rows(features))
         return self._features
 
     @property
@@ -91,8 +74,10 @@ class SimilarityInputs:
     def scaled_columns(self) -> DataFrame:
         """artist_id, track_id and the 8 scaled coordinates v0..v7, checkpointed."""
         if self._scaled is None:
-            self._scaled = self._checkpointed("scaled", lambda: sim.vector_columns(
-                sim.scale_features(self.reduced), "scaledFeatures", sim.DIMENSIONS))
+            self._scaled = reuse_checkpoint(
+                self.spark, "similarity-scaled", self.track_features,
+                lambda: sim.vector_columns(sim.scale_features(self.reduced), "scaledFeatures",
+                                           sim.DIMENSIONS))
         return self._scaled
 
     def tiles(self, rows: DataFrame) -> int:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
@@ -165,6 +166,44 @@ def input_signature(spark: SparkSession, df: DataFrame) -> str:
     return fingerprint(files=entries)
 
 
+# Checkpoints shared by the queries of one application, keyed by stage and by the
+# signature of the files the stage reads, so rewritten inputs are never served stale.
+_SESSION_CHECKPOINTS: dict[tuple, DataFrame] = {}
+
+
+def reuse_checkpoint(spark: SparkSession, stage: str, inputs: DataFrame,
+                     build: Callable[[], DataFrame]) -> DataFrame:
+    """``build()`` checkpointed once per application, stage and input signature.
+
+    The checkpoint is written to the shared ``spark.checkpoint.dir``, so later queries of
+    the same application read it instead of recomputing (or refitting), and a lost
+    executor costs the re-read of a file rather than the whole lineage.
+
+    The signature is taken from the files the raw-table plan ``inputs`` reads: their
+    paths, sizes and modification times. Without any input file the result is not shared.
+    """
+    ensure_checkpoint_dir(spark)
+    if not inputs.inputFiles():
+        return build().checkpoint(eager=True)
+    key = (spark.sparkContext.applicationId, stage, input_signature(spark, inputs))
+    if key not in _SESSION_CHECKPOINTS:
+        _SESSION_CHECKPOINTS[key] = build().checkpoint(eager=True)
+    return _SESSION_CHECKPOINTS[key]
+
+
+def run_concurrently(tasks: Mapping[str, Callable[[], object]], workers: int = 4) -> dict:
+    """Run independent Spark actions from a few driver threads; returns name -> result.
+
+    Spark schedules jobs submitted from several threads of one application side by side,
+    so small independent writes fill the cluster instead of queueing one by one.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def fingerprint(**params) -> str:
     """A short stable digest of the parameters a saved result depends on."""
     text = json.dumps(params, sort_keys=True, default=str)
@@ -190,8 +229,6 @@ def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
         if complete:
             return spark.read.parquet(complete[-1])
     # Attempt names sort by creation time, so the newest complete attempt wins.
-    import time
-
     attempt = f"{base}/attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     build().write.mode("errorifexists").parquet(attempt)
     return spark.read.parquet(attempt)

@@ -109,3 +109,10 @@ def test_only_the_pair_grid_joins_without_keys(spark, inputs):
     plan = sim.pair_distances(inputs.scaled_columns, plans.SCALED, tiles=2)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert "PythonUDF" not in plan
+
+
+def test_fitted_vectors_are_never_shared_across_catalogs(spark, data_dir, inputs):
+    small = plans.SimilarityInputs(spark, f"{data_dir}/sf0.001")
+    assert inputs.scaled_columns.count() == inputs.complete_features.count()
+    assert small.scaled_columns.count() == small.complete_features.count()
+    assert small.scaled_columns.count() != inputs.scaled_columns.count()
