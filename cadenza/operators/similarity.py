@@ -204,13 +204,19 @@ def track_pairs(rows: DataFrame, tiles: int) -> DataFrame:
         F.col("sea_artist_id"))
 
 
-def pair_distances(rows: DataFrame, value_columns: list[str], tiles: int) -> DataFrame:
-    """Euclidean distance over ``value_columns`` for every pair of :func:`track_pairs`."""
+def pair_distances(rows: DataFrame, value_columns: list[str], tiles: int,
+                   keep_tile: bool = False) -> DataFrame:
+    """Euclidean distance over ``value_columns`` for every pair of :func:`track_pairs`.
+
+    With ``keep_tile`` the first row's tile comes along as ``ori_tile``: the pairs are
+    already grouped by it, which lets a writer lay them out without another shuffle.
+    """
     pairs = tile_pairs(rows.select("track_id", "artist_id", *value_columns), tiles)
     norm = euclidean_distance([f"ori_{c}" for c in value_columns],
                               [f"sea_{c}" for c in value_columns])
-    return pairs.select("ori_track_id", "ori_artist_id", "sea_track_id", "sea_artist_id",
-                        norm.alias("norm"))
+    tile = [F.col("_row_tile").alias("ori_tile")] if keep_tile else []
+    return pairs.select(*tile, "ori_track_id", "ori_artist_id", "sea_track_id",
+                        "sea_artist_id", norm.alias("norm"))
 
 
 def _tile_rows(rows: DataFrame, tiles: int, side: str) -> DataFrame:

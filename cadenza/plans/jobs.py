@@ -38,7 +38,7 @@ CHART_KEYS = {
                          ("genre", 1)],
 }
 # Similarity pairs are served per track: rows of one track together, nearest first.
-SIMILARITY_KEYS = [("ori_track_id", 1), ("norm", 1)]
+SIMILARITY_ORDER = ["ori_track_id", "norm"]
 
 _COUNTS = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
 
@@ -119,14 +119,22 @@ def popularity_charts(spark: SparkSession, root: str, store: TableStore | None =
 def track_similarity_job(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """The similarity job: features, PCA, scaling and the distance of every pair of
     eligible feature rows of different tracks, stored as ``SimTrack`` (ori_track_id,
-    sea_track_id, norm; a track with two eligible artists has two rows per partner)."""
+    sea_track_id, norm; a track with two eligible artists has two rows per partner).
+
+    The pairs are the largest data of the whole application, so they are written where
+    they are computed: one folder per tile of the first track (``ori_tile``, the hash
+    tile of ``ori_track_id``), each file sorted by ori_track_id and norm. No shuffle moves
+    the pairs; a lookup of one track reads one folder, pruned further by row-group
+    statistics on ori_track_id.
+    """
     store = _store(spark, store, "similarity")
     s = SimilarityInputs(spark, root)
     rows = s.scaled_columns
-    pairs = sim.pair_distances(rows, SCALED, s.tiles(rows)).select(
-        "ori_track_id", "sea_track_id", "norm")
-    store.write_clustered(pairs, "SimTrack", SIMILARITY_KEYS, layout="hash")
-    return store.read("SimTrack")
+    pairs = sim.pair_distances(rows, SCALED, s.tiles(rows), keep_tile=True).select(
+        "ori_tile", "ori_track_id", "sea_track_id", "norm")
+    store.replace(pairs.sortWithinPartitions(*SIMILARITY_ORDER), "SimTrack",
+                  partition_by=["ori_tile"])
+    return store.read("SimTrack").select("ori_track_id", "sea_track_id", "norm")
 
 
 def playlist_patterns_job(spark: SparkSession, root: str, store: TableStore | None = None,

@@ -59,8 +59,12 @@ class SimilarityInputs:
 
     @property
     def embedded(self) -> DataFrame:
-        indexed = sim.index_artists(self.complete_features, self.artist_genres)
-        return sim.embed_genres(sim.genre_tokens(indexed))
+        """Complete rows with artist index, genre tokens and embedding, checkpointed."""
+        def build():
+            indexed = sim.index_artists(self.complete_features, self.artist_genres)
+            return sim.embed_genres(sim.genre_tokens(indexed))
+
+        return reuse_checkpoint(self.spark, "similarity-embedded", self.track_features, build)
 
     @property
     def assembled(self) -> DataFrame:

@@ -99,14 +99,18 @@ class TableStore:
         df = self.spark.read.format(self.fmt).options(**self._target(name)).load()
         return df.drop("_id") if "_id" in df.columns else df
 
-    def replace(self, df: DataFrame, name: str) -> int:
+    def replace(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> int:
         """Replace the table's whole content with ``df`` (overwrite, never append).
 
-        Returns the number of rows written, counted while writing.
+        ``partition_by`` stores one folder per value of those columns, so filters on them
+        prune whole folders. Returns the number of rows written, counted while writing.
         """
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
         counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        counted.write.format(self.fmt).mode("overwrite").options(**self._target(name)).save()
+        writer = counted.write.format(self.fmt).mode("overwrite").options(**self._target(name))
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save()
         return int(obs.get["rows"])
 
     def write_clustered(self, df: DataFrame, name: str,
