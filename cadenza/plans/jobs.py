@@ -20,7 +20,7 @@ from cadenza.plans.playlists import build_baskets
 from cadenza.plans.similarity import SCALED, SimilarityInputs
 from cadenza.operators import similarity as sim
 from cadenza.sources import Catalog, TableStore, export_search_documents, materialize
-from cadenza.sources.store import new_run_folder, run_concurrently
+from cadenza.sources.store import input_signature, new_run_folder, run_concurrently
 
 CLEANERS = {"tracks": clean_tracks, "albums": clean_albums, "artists": clean_artists}
 
@@ -147,8 +147,10 @@ def playlist_patterns_job(spark: SparkSession, root: str, store: TableStore | No
     Baskets are mined once; the rules are derived from the stored itemsets."""
     store = _store(spark, store, "patterns")
     catalog = Catalog(spark, root)
-    baskets = materialize(spark, store.path("_baskets"), lambda: build_baskets(catalog),
-                          query="playlist_baskets", source=catalog.root)
+    plan = build_baskets(catalog)
+    baskets = materialize(spark, store.path("_baskets"), lambda: plan,
+                          query="playlist_baskets", source=catalog.root,
+                          inputs=input_signature(spark, plan))
     model = patterns.fit_patterns(baskets, min_support, min_confidence)
     store.replace(patterns.frequent_itemsets(model), "FrequentItemsets")
     # Rules come from the stored itemsets: the model would mine the baskets again.

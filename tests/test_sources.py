@@ -100,3 +100,18 @@ def test_materialize_reuses_only_complete_saves(spark, workdir):
     materialize(spark, workdir, build, source="b")
     materialize(spark, workdir, build, refresh=True, source="a")
     assert len(calls) == 3
+
+
+def test_saved_baskets_follow_rewritten_inputs(spark, sf001, workdir):
+    import shutil
+
+    from cadenza.plans.playlists import materialized_baskets
+
+    # A private copy of the catalog, rewritten between the two runs.
+    root = f"{workdir}/catalog"
+    shutil.copytree(sf001, root)
+    first = materialized_baskets(spark, root, path=f"{workdir}/saved").count()
+    pq.write_table(pq.read_table(f"{sf001}/playlist.parquet").slice(0, 100),
+                   f"{root}/playlist.parquet")
+    second = materialized_baskets(spark, root, path=f"{workdir}/saved").count()
+    assert second < first
