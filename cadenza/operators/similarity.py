@@ -292,21 +292,35 @@ def nearest_tracks(rows: DataFrame, value_columns: list[str], tiles: int,
     )
 
 
+def lsh_projections(rows: int) -> int:
+    """Projections per LSH table for ``rows`` vectors: about log2(rows) / 2, in [4, 16].
+
+    Bucket occupancy falls geometrically with each concatenated projection, so the count
+    grows with the log of the data to keep the candidate pairs a shrinking share of all
+    pairs as the catalog grows.
+    """
+    return max(4, min(16, math.ceil(math.log2(max(rows, 2)) / 2)))
+
+
 def approx_nearest_tracks(rows: DataFrame, value_columns: list[str], radius: float = 1.0,
-                          tables: int = 6, projections: int = 3,
+                          tables: int = 10, projections: int | None = None,
                           bucket_width: float | None = None, seed: int = 42) -> DataFrame:
     """Pairs of different tracks within ``radius``, found by p-stable LSH (Datar et al.,
     "Locality-Sensitive Hashing Scheme Based on p-Stable Distributions", SoCG 2004).
 
     Each of ``tables`` hash tables concatenates ``projections`` random Gaussian
-    projections quantized to ``bucket_width``; rows meet in an equi-join on (table,
-    bucket). Concatenation keeps buckets small, several tables keep recall high. Pairs
-    found by any table are verified with the exact distance, so every reported pair is
-    within the radius; a pair in no common bucket is missed, which is the approximation.
-    Columns: ori_track_id, sea_track_id, norm (the smallest distance of their rows).
+    projections quantized to ``bucket_width`` (default ``4 * radius``); rows meet in an
+    equi-join on (table, bucket). Concatenation keeps buckets small, several tables keep
+    recall high; without an explicit count, :func:`lsh_projections` sizes it from the row
+    count. Pairs found by any table are verified with the exact distance, so every
+    reported pair is within the radius; a pair in no common bucket is missed, which is
+    the approximation. Columns: ori_track_id, sea_track_id, norm (the smallest distance
+    of their rows).
     """
     import random
 
+    if projections is None:
+        projections = lsh_projections(rows.count())
     width = bucket_width if bucket_width is not None else 4.0 * radius
     rng = random.Random(seed)
     dims = len(value_columns)
