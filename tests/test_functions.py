@@ -1,7 +1,6 @@
 """Column functions on small rows built here, including the awkward cases."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from cadenza.functions import (
     euclidean_distance,

@@ -4,7 +4,6 @@ import glob
 
 from pyspark.sql import functions as F
 
-from cadenza import schemas
 from cadenza.plans import catalog, charts, cleaning, jobs, playlists, storage
 from cadenza.sources import TableStore
 

@@ -1,7 +1,6 @@
 """Pattern mining against a brute-force level-wise count over the same baskets."""
 
 import math
-from collections import Counter
 from itertools import combinations
 
 import pytest

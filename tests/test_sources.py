@@ -5,7 +5,6 @@ import json
 import os
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from cadenza import schemas
 from cadenza.sources import TableStore, export_search_documents, load_catalog, materialize, read_csv
