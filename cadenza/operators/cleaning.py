@@ -48,6 +48,12 @@ def clean_artists(raw: DataFrame) -> DataFrame:
     return _clean(raw, "artists")
 
 
+def lookup_track(clean_tracks_: DataFrame, track_id: str) -> DataFrame:
+    """Rows with exactly this id (case-sensitive, untrimmed); the equality is pushed to
+    the Parquet scan, and a table clustered by id skips every other file."""
+    return clean_tracks_.where(F.col("id") == F.lit(track_id))
+
+
 def rejected_rows(raw: DataFrame, table: str) -> DataFrame:
     """Rows of one raw table that cleaning drops, with the first failing column.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cadenza import schemas
 from cadenza.functions import release_month as month_of
@@ -36,7 +35,7 @@ def conform_audio_features(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_track(spark: SparkSession, root: str, track_id: str) -> DataFrame:
     """Clean tracks rows with exactly this id; the equality reaches the Parquet scan."""
-    return Catalog(spark, root).clean_tracks.where(F.col("id") == F.lit(track_id))
+    return cleaning.lookup_track(Catalog(spark, root).clean_tracks, track_id)
 
 
 def integer_text_check(spark: SparkSession, root: str) -> DataFrame:

@@ -6,8 +6,11 @@ from cadenza.sources.store import (
     export_search_documents,
     materialize,
     path_exists,
+    read_table,
+    replace_table,
     scratch_root,
     summarize,
+    write_clustered,
 )
 
 __all__ = [
@@ -20,6 +23,9 @@ __all__ = [
     "materialize",
     "path_exists",
     "read_csv",
+    "read_table",
+    "replace_table",
     "scratch_root",
     "summarize",
+    "write_clustered",
 ]

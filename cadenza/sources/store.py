@@ -140,6 +140,23 @@ class TableStore:
         return self.replace(laid_out, name)
 
 
+def read_table(store: TableStore, name: str) -> DataFrame:
+    """Scan a stored table by name (see :meth:`TableStore.read`)."""
+    return store.read(name)
+
+
+def replace_table(df: DataFrame, store: TableStore, name: str) -> int:
+    """Replace a stored table's whole content (see :meth:`TableStore.replace`)."""
+    return store.replace(df, name)
+
+
+def write_clustered(df: DataFrame, store: TableStore, name: str,
+                    keys: Sequence[tuple[str, int]], layout: str = "range") -> int:
+    """Replace a stored table, laid out by its lookup keys (see
+    :meth:`TableStore.write_clustered`)."""
+    return store.write_clustered(df, name, keys, layout)
+
+
 def export_search_documents(df: DataFrame, target: str, fmt: str = "json",
                             options: Mapping[str, str] | None = None) -> int:
     """Export rows as one JSON document per row, replacing the previous export.
