@@ -178,13 +178,14 @@ def _grid(df: DataFrame, tiles: int) -> DataFrame:
     return df.repartition(tiles * tiles, "_row_tile", "_col_tile")
 
 
-def _tiled(rows: DataFrame, tiles: int, side: str) -> DataFrame:
+def _tiled(rows: DataFrame, tiles: int, side: str, prefix: bool = True) -> DataFrame:
+    """Rows placed on the grid: the ``ori`` side fixes the row tile and visits every
+    column tile, the ``sea`` side the reverse. Columns get the side as prefix."""
     own = F.pmod(F.xxhash64("track_id"), F.lit(tiles)).cast("int")
     peers = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
-    renamed = [F.col(c).alias(f"{side}_{c}") for c in rows.columns]
-    if side == "ori":
-        return _grid(rows.select(*renamed, own.alias("_row_tile")).withColumn("_col_tile", peers), tiles)
-    return _grid(rows.select(*renamed, own.alias("_col_tile")).withColumn("_row_tile", peers), tiles)
+    cols = [F.col(c).alias(f"{side}_{c}") if prefix else F.col(c) for c in rows.columns]
+    fixed, visited = ("_row_tile", "_col_tile") if side == "ori" else ("_col_tile", "_row_tile")
+    return _grid(rows.select(*cols, own.alias(fixed)).withColumn(visited, peers), tiles)
 
 
 def tile_pairs(rows: DataFrame, tiles: int) -> DataFrame:
@@ -219,14 +220,6 @@ def pair_distances(rows: DataFrame, value_columns: list[str], tiles: int,
                         "sea_artist_id", norm.alias("norm"))
 
 
-def _tile_rows(rows: DataFrame, tiles: int, side: str) -> DataFrame:
-    own = F.pmod(F.xxhash64("track_id"), F.lit(tiles)).cast("int")
-    peers = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
-    if side == "ori":
-        return _grid(rows.withColumn("_row_tile", own).withColumn("_col_tile", peers), tiles)
-    return _grid(rows.withColumn("_col_tile", own).withColumn("_row_tile", peers), tiles)
-
-
 def _nearest_in_tile_pair(value_columns: list[str], k: int):
     """Per tile pair: each ori track's ``k`` nearest sea tracks, by numpy."""
     import numpy as np
@@ -279,8 +272,8 @@ def nearest_tracks(rows: DataFrame, value_columns: list[str], tiles: int,
     moves at most ``T * k`` rows per track to pick the overall ``k``.
     """
     base = rows.select("track_id", *[F.col(c).cast("double") for c in value_columns])
-    ori = _tile_rows(base, tiles, "ori").groupBy("_row_tile", "_col_tile")
-    sea = _tile_rows(base, tiles, "sea").groupBy("_row_tile", "_col_tile")
+    ori = _tiled(base, tiles, "ori", prefix=False).groupBy("_row_tile", "_col_tile")
+    sea = _tiled(base, tiles, "sea", prefix=False).groupBy("_row_tile", "_col_tile")
     fn = _nearest_in_tile_pair(value_columns, k)
     candidates = ori.cogroup(sea).applyInPandas(
         lambda left, right: fn(left, right),
