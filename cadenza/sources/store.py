@@ -177,14 +177,31 @@ def export_search_documents(df: DataFrame, target: str, fmt: str = "json",
 def input_signature(spark: SparkSession, df: DataFrame) -> str:
     """A digest of the files ``df`` reads: their paths, sizes and modification times.
 
-    It changes whenever an input file is added, removed or rewritten.
+    It changes whenever an input file is added, removed or rewritten. Each folder is listed
+    once, so a table of many files costs one listing call, not one call per file.
     """
+    from urllib.parse import urlparse
+
+    files = sorted(df.inputFiles())
+    by_folder: dict[str, set[str]] = {}
+    for path in files:
+        by_folder.setdefault(path.rsplit("/", 1)[0], set()).add(urlparse(path).path)
     entries = []
-    for path in sorted(df.inputFiles()):
-        fs, jpath = _hadoop_fs(spark, path)
-        status = fs.getFileStatus(jpath)
-        entries.append((path, int(status.getLen()), int(status.getModificationTime())))
-    return fingerprint(files=entries)
+    for folder, wanted in sorted(by_folder.items()):
+        fs, jpath = _hadoop_fs(spark, folder)
+        for status in fs.listStatus(jpath):
+            path = urlparse(status.getPath().toString()).path
+            if path in wanted:
+                entries.append((path, int(status.getLen()), int(status.getModificationTime())))
+    if len(entries) != len(files):
+        # A path spelled differently from the listing: fall back to one lookup per file.
+        entries = []
+        for path in files:
+            fs, jpath = _hadoop_fs(spark, path)
+            status = fs.getFileStatus(jpath)
+            entries.append((urlparse(path).path, int(status.getLen()),
+                            int(status.getModificationTime())))
+    return fingerprint(files=sorted(entries))
 
 
 # Checkpoints shared by the queries of one application, keyed by stage and by the
