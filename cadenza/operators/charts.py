@@ -144,7 +144,7 @@ def monthly_genre_chart(album_genre_rows_: DataFrame, after_month: int = AFTER_M
 
 def genre_popularity_quantiles(artist_genre_rows_: DataFrame,
                                popularity_above: int = POPULARITY_ABOVE,
-                               accuracy: int = 10_000) -> DataFrame:
+                               accuracy: int = 1_000) -> DataFrame:
     """Per genre: exact row count and approximate median and 90th-percentile popularity.
 
     ``percentile_approx`` keeps a bounded quantile sketch per genre (rank error about
