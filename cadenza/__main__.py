@@ -1,7 +1,7 @@
 """Command line: run one of the jobs on a folder of catalog tables.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/cadenza \\
-        -m cadenza charts hdfs:///data/catalog --store hdfs:///warehouse/cadenza
+    spark-submit --py-files cadenza.zip --conf spark.checkpoint.dir=hdfs:///shared/cadenza \\
+        cadenza/__main__.py charts hdfs:///data/catalog --store hdfs:///warehouse/cadenza
 
 Jobs: ingest, charts, similarity, patterns, forward-logs. Results are stored under
 ``--store`` (default: a new folder below ``spark.checkpoint.dir``); the job's report is
