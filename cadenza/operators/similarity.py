@@ -220,61 +220,87 @@ def pair_distances(rows: DataFrame, value_columns: list[str], tiles: int,
                         "sea_artist_id", norm.alias("norm"))
 
 
-def _nearest_in_tile_pair(value_columns: list[str], k: int):
-    """Per tile pair: each ori track's ``k`` nearest sea tracks, by numpy."""
+def _blocks(starts, size: int):
+    """Split group start offsets into runs of whole groups of about ``size`` rows."""
+    bounds, first = [], 0
+    for i in range(1, len(starts)):
+        if starts[i] - starts[first] >= size:
+            bounds.append((first, i))
+            first = i
+    bounds.append((first, len(starts)))
+    return bounds
+
+
+def _nearest_in_tile_pair(value_columns: list[str], k: int, block_rows: int = 2048):
+    """Per tile pair: each ori track's ``k`` nearest sea tracks, by numpy.
+
+    Both sides are sorted by track id and cut into blocks of whole tracks of about
+    ``block_rows`` rows, so a task holds one block-by-block distance matrix at a time
+    however large its tiles; a running top-k per ori track merges the sea blocks.
+    """
     import numpy as np
     import pandas as pd
 
     def top_k(ori: pd.DataFrame, sea: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"ori_track_id": pd.Series([], dtype=object),
-                              "sea_track_id": pd.Series([], dtype=object),
-                              "norm": pd.Series([], dtype="float64")})
         if ori.empty or sea.empty:
-            return empty
+            return pd.DataFrame({"ori_track_id": pd.Series([], dtype=object),
+                                 "sea_track_id": pd.Series([], dtype=object),
+                                 "norm": pd.Series([], dtype="float64")})
         ori = ori.sort_values("track_id", kind="stable")
         sea = sea.sort_values("track_id", kind="stable")
         a = ori[value_columns].to_numpy(dtype="float64")
         b = sea[value_columns].to_numpy(dtype="float64")
-        dist = np.empty((len(a), len(b)))
-        for start in range(0, len(a), 256):
-            # Blocks of ori rows bound the temporary difference tensor.
-            diff = a[start:start + 256, None, :] - b[None, :, :]
-            dist[start:start + 256] = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-        # Collapse rows to tracks: the track distance is the smallest row distance.
         ori_ids, ori_start = np.unique(ori["track_id"].to_numpy(), return_index=True)
         sea_ids, sea_start = np.unique(sea["track_id"].to_numpy(), return_index=True)
-        dist = np.minimum.reduceat(dist, sea_start, axis=1)
-        dist = np.minimum.reduceat(dist, ori_start, axis=0)
-        dist[ori_ids[:, None] == sea_ids[None, :]] = np.inf
-        # Sea tracks are in id order, so a stable sort breaks distance ties by id.
-        take = min(k, len(sea_ids))
-        order = np.argsort(dist, axis=1, kind="stable")[:, :take]
-        best = np.take_along_axis(dist, order, axis=1)
-        keep = np.isfinite(best)
-        return pd.DataFrame({
-            "ori_track_id": np.repeat(ori_ids, take)[keep.ravel()],
-            "sea_track_id": sea_ids[order].ravel()[keep.ravel()],
-            "norm": best.ravel()[keep.ravel()],
-        }) if keep.any() else empty
+        ori_end = np.append(ori_start[1:], len(a))
+        sea_end = np.append(sea_start[1:], len(b))
+        parts = []
+        for o0, o1 in _blocks(ori_start, block_rows):
+            rows_a = a[ori_start[o0]:ori_end[o1 - 1]]
+            best_d = np.full((o1 - o0, 0), np.inf)
+            best_i = np.zeros((o1 - o0, 0), dtype=np.int64)
+            for s0, s1 in _blocks(sea_start, block_rows):
+                rows_b = b[sea_start[s0]:sea_end[s1 - 1]]
+                diff = rows_a[:, None, :] - rows_b[None, :, :]
+                dist = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+                # Collapse rows to tracks: the track distance is the smallest row distance.
+                dist = np.minimum.reduceat(dist, sea_start[s0:s1] - sea_start[s0], axis=1)
+                dist = np.minimum.reduceat(dist, ori_start[o0:o1] - ori_start[o0], axis=0)
+                ids = np.arange(s0, s1)
+                dist[ori_ids[o0:o1, None] == sea_ids[None, s0:s1]] = np.inf
+                # Earlier blocks hold smaller sea ids, so a stable sort over [best, block]
+                # breaks distance ties by id.
+                cand_d = np.concatenate([best_d, dist], axis=1)
+                cand_i = np.concatenate([best_i, np.broadcast_to(ids, dist.shape)], axis=1)
+                order = np.argsort(cand_d, axis=1, kind="stable")[:, :k]
+                best_d = np.take_along_axis(cand_d, order, axis=1)
+                best_i = np.take_along_axis(cand_i, order, axis=1)
+            keep = np.isfinite(best_d)
+            parts.append(pd.DataFrame({
+                "ori_track_id": np.repeat(ori_ids[o0:o1], best_d.shape[1])[keep.ravel()],
+                "sea_track_id": sea_ids[best_i.ravel()][keep.ravel()],
+                "norm": best_d.ravel()[keep.ravel()],
+            }))
+        return pd.concat(parts, ignore_index=True)
 
     return top_k
 
 
 def nearest_tracks(rows: DataFrame, value_columns: list[str], tiles: int,
-                   k: int = NEIGHBOURS) -> DataFrame:
+                   k: int = NEIGHBOURS, block_rows: int = 2048) -> DataFrame:
     """For each track: its ``k`` nearest other tracks (rank 1..k, ties by track id).
 
     The distance between two tracks is the smallest distance between their feature rows.
     Rows meet in the tile grid of :func:`tile_pairs`, but instead of materializing every
-    pair, each tile pair (about ``rows_per_tile`` rows a side) is scored as one numpy
-    distance matrix and keeps only its ``k`` best candidates per track. A track's rows
-    share one tile, so each candidate distance is final; the one shuffle by track then
-    moves at most ``T * k`` rows per track to pick the overall ``k``.
+    pair, each tile pair is scored with numpy in blocks of whole tracks (at most
+    ``block_rows`` squared distances in memory) and keeps only its ``k`` best candidates
+    per track. A track's rows share one tile, so each candidate distance is final; the one
+    shuffle by track then moves at most ``T * k`` rows per track to pick the overall ``k``.
     """
     base = rows.select("track_id", *[F.col(c).cast("double") for c in value_columns])
     ori = _tiled(base, tiles, "ori", prefix=False).groupBy("_row_tile", "_col_tile")
     sea = _tiled(base, tiles, "sea", prefix=False).groupBy("_row_tile", "_col_tile")
-    fn = _nearest_in_tile_pair(value_columns, k)
+    fn = _nearest_in_tile_pair(value_columns, k, block_rows)
     candidates = ori.cogroup(sea).applyInPandas(
         lambda left, right: fn(left, right),
         "ori_track_id string, sea_track_id string, norm double")

@@ -81,6 +81,12 @@ def test_nearest_tracks_match_all_pairs(spark, inputs):
     rows = inputs.scaled_columns
     got = {(r.ori_track_id, r.rank): (r.sea_track_id, r.norm)
            for r in sim.nearest_tracks(rows, plans.SCALED, tiles=3).collect()}
+    # Tiny blocks exercise the running top-k across many blocks of whole tracks.
+    blocked = {(r.ori_track_id, r.rank): (r.sea_track_id, r.norm)
+               for r in sim.nearest_tracks(rows, plans.SCALED, tiles=2, block_rows=7).collect()}
+    assert blocked.keys() == got.keys()
+    assert all(blocked[x][0] == got[x][0] and blocked[x][1] == pytest.approx(got[x][1], abs=1e-12)
+               for x in got)
     best = sim.pair_distances(rows, plans.SCALED, tiles=1).groupBy("ori_track_id", "sea_track_id").agg(
         F.min("norm").alias("norm"))
     w = Window.partitionBy("ori_track_id").orderBy("norm", "sea_track_id")
