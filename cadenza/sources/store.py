@@ -55,6 +55,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    fs, jpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _hadoop_fs(spark, path)
     if not fs.exists(jpath):
