@@ -3,10 +3,13 @@
 1. Each text becomes its set of distinct word shingles and a sketch of that set
    (:mod:`cadenza.llm.sketches`), cut into bands.
 2. Documents of one and the same set are one class; only its smallest id goes on.
-3. Classes that share a band are candidates. The smallest of a band is compared with all
-   others first, which joins a large group of copies with one comparison for each member;
-   after that, only members of different components still need comparing.
-4. Candidates are confirmed on their full sets; links make components.
+3. Classes that share a band are candidates, and candidates of candidates make a cluster. The
+   smallest of a band is compared with all others first, which joins most of a large group of
+   copies with a few comparisons for each member.
+4. What is left of a cluster beside its largest component is compared with all of the cluster,
+   in blocks within tasks, so no pairs are written.
+
+All comparisons use the full sets; links make components.
 """
 
 from __future__ import annotations
@@ -18,13 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.llm.blocks import groups_of_rows, smallest_linked
 from cadenza.llm.components import connected_components
 from cadenza.llm.scratch import saved
 from cadenza.llm.sketches import bands, sketch
 from cadenza.llm.text import mix, text_shingles
 
 BANDS, BAND_ROWS = 28, 5
-LEADER_TURNS = 1
+BLOCK = 256
+#: Shingles that are counted at once when two blocks are compared.
+COLUMNS = 1 << 14
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -54,16 +60,46 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
                 ["doc_id", "shingles"])
 
 
-def confirmed(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose texts' shingle sets reach the Jaccard similarity."""
-    pairs = saved(pairs.distinct(), "pairs")
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = saved(texts.join(needed, "doc_id", "left_semi").mapInArrow(
+def _linked_blocks(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between the two sides of each pair of blocks, as the smallest id reached."""
+    for rows in groups_of_rows(batches, "pair"):
+        ids, side = rows.column("doc_id").to_numpy(), rows.column("side").to_numpy()
+        left, right = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+        if not len(left) or not len(right):
+            continue
+        sets = rows.column("shingles").combine_chunks()
+        sizes = sets.value_lengths().to_numpy().astype(np.int64)
+        values, column = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+        owner = np.repeat(np.arange(len(ids)), sizes)
+        both = np.zeros((len(left), len(right)), np.float32)
+        place = np.empty(len(ids), np.int64)
+        place[left], place[right] = np.arange(len(left)), np.arange(len(right))
+        # Only shingles that both sides hold can be shared.
+        held = np.zeros((2, len(values)), bool)
+        held[side[owner], column] = True
+        number = np.cumsum(held.all(0)) - 1
+        some = held.all(0)[column]
+        owner, column = owner[some], number[column[some]]
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+            a, b = np.searchsorted(column, [first, first + COLUMNS])
+            of, at = owner[a:b], column[a:b] - first
+            dense = [np.zeros((len(x), min(COLUMNS, int(at.max()) + 1)), np.float32) for x in (left, right)]
+            for k in (0, 1):
+                mine = side[of] == k
+                dense[k][place[of[mine]], at[mine]] = 1
+            both += dense[0] @ dense[1].T
+        union = sizes[left][:, None] + sizes[right][None, :] - both
+        close = (100 * both >= percent * union) & (ids[left][:, None] != ids[right][None, :])
+        root = smallest_linked(ids, left, right, close)
+        moved = root != ids
+        yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(root[moved])], ["a", "b"])
+
+
+def _shingles_of(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    return saved(texts.join(ids, "doc_id", "left_semi").mapInArrow(
         lambda batches: _sets(batches, words), "doc_id long, shingles array<long>"), "sets")
-    shared = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-            .where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b"))
 
 
 def near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -86,34 +122,38 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
     members = (signed.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
                .select("doc_id", "n_shingles", F.explode("keys").alias("key")))
     crowded = members.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    members = saved(members.join(crowded.select("key"), "key", "left_semi"), "members")
-
-    near_size = 100 * F.least("n_shingles", "m") >= percent * F.greatest("n_shingles", "m")
-    links, placed = None, members.withColumn("component", F.col("doc_id"))
-    for turn in range(LEADER_TURNS):
-        # A leader for each band whose members are not all joined: the first in an order
-        # that changes with each turn.
-        order = F.struct((F.xxhash64("component", F.lit(turn)) if turn else F.col("doc_id")).alias("first"),
-                         "doc_id", "component", F.col("n_shingles").alias("m"))
-        leaders = (placed.groupBy("key").agg(F.min(order).alias("l"), F.min("component").alias("low"),
-                                             F.max("component").alias("high"))
-                   .where("low < high").select("key", F.col("l.doc_id").alias("leader"),
-                                               F.col("l.component").alias("their"), F.col("l.m").alias("m")))
-        pairs = placed.join(leaders, "key").where(F.col("component") != F.col("their")).where(near_size)
-        found = confirmed(texts, pairs.select(F.least("doc_id", "leader").alias("a"),
-                                              F.greatest("doc_id", "leader").alias("b")), words, percent)
-        links = saved(found if links is None else links.union(found), "links")
-        placed = _placed(members, links)
-
-    # What is left: members of one band in different components.
-    parts = placed.select("key", "component").distinct()
-    apart = parts.alias("p").join(parts.alias("q"), "key").where("p.component < q.component").select(
-        "key", F.col("p.component").alias("component"), F.col("q.component").alias("their"))
-    other = placed.select("key", F.col("component").alias("their"), F.col("doc_id").alias("other"),
-                          F.col("n_shingles").alias("m"))
-    pairs = placed.join(apart, ["key", "component"]).join(other, ["key", "their"]).where(near_size)
-    tried = pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
-    links = saved(links.union(confirmed(texts, tried, words, percent)), "links")
+
+    # Leaders: the smallest of each band.
+    tried = saved(members.join(crowded.select("key", "leader"), "key").where("doc_id != leader")
+                  .select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct(), "pairs")
+    clusters = saved(connected_components(tried).withColumnRenamed("component", "cluster"), "clusters")
+    sets = _shingles_of(texts, clusters.select(F.col("node").alias("doc_id")), words)
+    shared = F.size(F.array_intersect("x", "y"))
+    links = saved(tried.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
+                  .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
+                  .where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b"), "links")
+
+    # The rest: whatever is not in the largest component of its cluster, against all of it.
+    placed = clusters.join(connected_components(links), "node", "left").select(
+        F.col("node").alias("doc_id"), "cluster", F.coalesce("component", "node").alias("component"))
+    sizes = placed.groupBy("cluster", "component").count()
+    largest = sizes.groupBy("cluster").agg(
+        F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("all")).select(
+        "cluster", F.col("most.component").alias("largest"), F.ceil(F.col("all") / BLOCK).cast("int").alias("blocks"),
+        F.ceil((F.col("all") - F.col("most.count")) / BLOCK).cast("int").alias("rest")).where("rest > 0")
+    placed = saved(placed.join(largest, "cluster"), "placed")
+
+    def dealt(side: int, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("doc_id"), F.col(own)).cast("int")
+        pair = [block, F.col("other")] if side == 0 else [F.col("other"), block]
+        return placed.where("component != largest" if side == 0 else "true").withColumn(
+            "other", F.explode(F.sequence(F.lit(0), F.col(other) - 1))).select(
+            "doc_id", F.lit(side).alias("side"), F.xxhash64("cluster", *pair).alias("pair"))
+
+    blocks = dealt(0, "rest", "blocks").union(dealt(1, "blocks", "rest")).join(sets, "doc_id")
+    more = blocks.repartition("pair").sortWithinPartitions("pair").mapInArrow(
+        lambda batches: _linked_blocks(batches, percent), "a long, b long")
+    links = links.union(more)
 
     components = connected_components(links).withColumnRenamed("node", "first")
     classes = classes.join(components, "first", "left").select(
@@ -121,10 +161,3 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
     return signed.select("doc_id", *same).join(classes, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
     ).withColumn("kept", F.col("doc_id") == F.col("component_id"))
-
-
-def _placed(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Band members with the component that the links so far put them in."""
-    components = connected_components(links).withColumnRenamed("node", "doc_id")
-    return saved(members.join(components, "doc_id", "left")
-                 .withColumn("component", F.coalesce("component", "doc_id")), "placed")

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.llm.blocks import groups_of_rows, smallest_linked
 from cadenza.llm.components import connected_components
 from cadenza.llm.scratch import saved
 
@@ -62,25 +63,10 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return embeddings.where((size > 0) & (size < float("inf")))
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Sorted rows as one table for each value of their ``pair`` column."""
-    held = None
-    for batch in batches:
-        held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-        pair = held.column("pair").to_numpy()
-        cuts = [0, *(np.flatnonzero(pair[1:] != pair[:-1]) + 1)]
-        for start, end in zip(cuts[:-1], cuts[1:]):
-            yield held.slice(start, end - start)
-        held = held.slice(cuts[-1]).combine_chunks()  # its window may go on in the next batch
-    if held is not None and held.num_rows:
-        yield held
-
-
 def _compare(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
     """Links within one window, or between two: per vector, the number of new links and the
     smallest vector that it reaches within these windows."""
-    high = np.iinfo(np.int64).max
-    for rows in _windows(batches):
+    for rows in groups_of_rows(batches, "pair"):
         side, ids = rows.column("side").to_numpy(), rows.column("vec_id").to_numpy()
         unit = rows.column("unit").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         keys = rows.column("keys").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
@@ -99,13 +85,7 @@ def _compare(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.Re
         links[left] += close.sum(1)
         if right is not left:
             links[right] += close.sum(0)
-        root = ids.copy()
-        while True:  # the smallest id over links, until nothing changes
-            before = root.copy()
-            root[left] = np.minimum(root[left], np.where(close, root[right][None, :], high).min(1))
-            root[right] = np.minimum(root[right], np.where(close, root[left][:, None], high).min(0))
-            if (root == before).all():
-                break
+        root = smallest_linked(ids, left, right, close)
         some = links > 0
         if some.any():
             yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(links[some]), pa.array(root[some])],
