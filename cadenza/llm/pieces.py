@@ -88,7 +88,7 @@ class PieceModel:
 
 
 def build_tokenizer(model: PieceModel) -> Tokenizer:
-    """The model as a tokenizer of the ``tokenizers`` library, without the dummy prefix."""
+    """The model as a tokenizer of the ``tokenizers`` library, for normalised texts with their prefix."""
     vocabulary = {piece: i for i, (piece, _, _) in enumerate(model.pieces)}
     unknown = next((i for i, p in enumerate(model.pieces) if p[2] == UNKNOWN), 0)
     if model.kind == UNIGRAM:
@@ -104,10 +104,7 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
     else:
         raise ValueError(f"neither a unigram nor a BPE model: kind {model.kind}")
     tokenizer = Tokenizer(core)
-    rules = [normalizers.Precompiled(model.charsmap)] if model.charsmap else []
-    if model.trim_blanks:
-        rules += [normalizers.Strip(), normalizers.Replace(Regex(" {2,}"), " ")]
-    tokenizer.normalizer = normalizers.Sequence([*rules, normalizers.Replace(" ", MARK)])
+    tokenizer.normalizer = normalizers.Replace(" ", MARK)
     own = [AddedToken(p, normalized=True) for p, _, kind in model.pieces if kind == USER_DEFINED]
     if own:
         tokenizer.add_tokens(own)
@@ -115,6 +112,14 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
     return tokenizer
 
 
+def build_normaliser(model: PieceModel) -> normalizers.Normalizer | None:
+    """What the model does to whole texts before blanks become marks; null if nothing."""
+    rules = [normalizers.Precompiled(model.charsmap)] if model.charsmap else []
+    if model.trim_blanks:
+        rules += [normalizers.Strip(), normalizers.Replace(Regex(" {2,}"), " ")]
+    return normalizers.Sequence(rules) if rules else None
+
+
 class PieceCodec:
     """Encodes and decodes columns of texts with a SentencePiece model."""
 
@@ -123,7 +128,7 @@ class PieceCodec:
         self.tokenizer = build_tokenizer(self.model)
         #: Whether a text can be cut before each run of blanks without changing its pieces.
         self.by_word = not any(MARK in piece.lstrip(MARK) for piece, _, _ in self.model.pieces)
-        self.plain = not self.model.charsmap and not self.model.trim_blanks
+        self.normaliser = build_normaliser(self.model)
         raw = [bytes([int(p[3:-1], 16)]) if kind == BYTE else b" \xe2\x81\x87 " if kind == UNKNOWN
                else b"" if kind == CONTROL else p.replace(MARK, " ").encode() for p, _, kind in self.model.pieces]
         self.bytes = np.frombuffer(b"".join(raw), np.uint8)
@@ -132,8 +137,8 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Piece ids of neighbouring texts, and the offsets of the texts in them."""
-        if not self.plain:
-            texts = pa.array([self.tokenizer.normalizer.normalize_str(t or "").replace(MARK, " ") for t in texts.to_pylist()], pa.large_string())
+        if self.normaliser:
+            texts = pa.array([self.normaliser.normalize_str(t or "") for t in texts.to_pylist()], pa.large_string())
         # The format writes blanks as the mark, so a text's own marks count as blanks.
         texts = pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), MARK, " ")
         if self.model.dummy_prefix:

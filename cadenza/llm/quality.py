@@ -133,7 +133,7 @@ def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
     chosen = trusted.withColumn("known", F.lit(True)).union(others.withColumn("known", F.lit(False)))
     rows = texts.join(F.broadcast(chosen), "doc_id").select("text", "known").mapInArrow(
         _described, "known boolean, numbers array<float>").toArrow()
-    numbers = rows.column("numbers").combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1).astype(float)
+    numbers = rows.column("numbers").combine_chunks().flatten().to_numpy().reshape(-1, FEATURES).astype(float)
     mark = rows.column("known").to_numpy()
     if not mark.any() or mark.all():
         return np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), 0.0
