@@ -23,6 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=["ingest", "charts", "similarity", "patterns", "forward-logs"])
     parser.add_argument("root", help="folder holding one Parquet table per name")
     parser.add_argument("--store", help="folder for stored results")
+    parser.add_argument("--run", help="forward-logs: folder for the output and the stream's progress")
     parser.add_argument("--format", default="parquet", help="store format (a Spark DataSource)")
     args = parser.parse_args(argv)
 
@@ -37,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "patterns":
         report = jobs.playlist_patterns_job(spark, args.root, store)
     else:
-        report = logs.user_log_forwarder(spark, args.root).groupBy().count()
+        report = logs.user_log_forwarder(spark, args.root, args.run).groupBy().count()
     report.show(50, truncate=False)
 
 

@@ -41,7 +41,10 @@ def release_month(ms) -> Column:
     nor the machine time zone can shift a date across a month boundary.
     """
     ms = _col(ms)
-    days = ((ms - F.pmod(ms, F.lit(MS_PER_DAY))) / F.lit(MS_PER_DAY)).try_cast("int")
+    # Integer division rounds towards zero: a time before 1970 within a day belongs to the day
+    # before. Nothing here can overflow, whatever the value.
+    whole = F.call_function("div", ms, F.lit(MS_PER_DAY))
+    days = (whole - (ms % F.lit(MS_PER_DAY) < 0).cast("bigint")).try_cast("int")
     day = F.date_from_unix_date(days)
     return (F.year(day) * 100 + F.month(day)).cast("int")
 

@@ -5,24 +5,28 @@ credit holds 16 values (artist index, genre embedding, popularity, 13 audio valu
 vectors are projected on their top 8 principal components *before* scaling, then each
 coordinate is divided by its sample standard deviation. Distances are Euclidean.
 
-Fitting uses Spark ML: the artist index (``StringIndexer``) and the word embedding keep a
-label or token list on the driver, bounded by the number of eligible artists and genre
-words; PCA gathers one 16x16 covariance matrix. Feature rows themselves stay distributed.
+Artists are ranked by a distributed sort. The word embedding keeps a vocabulary on the driver,
+bounded by the number of genre words; PCA gathers one 16x16 covariance matrix. Feature rows
+themselves stay distributed.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import PCA, StandardScaler, StringIndexer, VectorAssembler, Word2Vec
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from cadenza.functions import euclidean_distance
 from cadenza.functions import genre_tokens as split_genres
 from cadenza.operators.catalog import artist_genre_sets
 from cadenza.schemas import AUDIO_COLUMNS
+from cadenza.sources.store import ensure_checkpoint_dir
 
 FOLLOWERS_ABOVE = 1000
 ARTIST_POPULARITY_ABOVE = 50
@@ -85,22 +89,37 @@ def complete_rows(features: DataFrame) -> DataFrame:
     return features.where(cond)
 
 
+def ranked(rows: DataFrame, order: list, name: str) -> DataFrame:
+    """``rows`` with a column ``name``: their 0-based place in ``order``, which must not tie.
+
+    Rows are range-sorted over the cluster; a row's place is its place within its partition
+    plus the rows of the partitions before it, of which only the counts meet.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    placed = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
+        "_at", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_at", 33)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy(part.alias("_part")).count().select(
+        "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    # One row for each partition.
+    place = F.col("_start") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.withColumn("_part", part).join(F.broadcast(starts), "_part").withColumn(
+        name, place.cast("double")).drop("_at", "_part", "_start")
+
+
 def index_artists(features: DataFrame, artist_genres: DataFrame) -> DataFrame:
     """Attach ``artist_idIndex``: the artist id's 0-based alphabetical rank among the
-    eligible artists (an index fitted on one row per artist)."""
-    model = StringIndexer(inputCol="artist_id", outputCol="artist_idIndex",
-                          stringOrderType="alphabetAsc", handleInvalid="error").fit(
-        artist_genres.select("artist_id"))
-    return model.transform(features)
+    eligible artists."""
+    artists = ranked(artist_genres.select("artist_id").distinct(), [F.col("artist_id")], "artist_idIndex")
+    return features.join(artists, "artist_id").select(*features.columns, "artist_idIndex")
 
 
 def index_tracks(features: DataFrame) -> DataFrame:
     """Per distinct track: feature row count ``n`` and ``track_idIndex``, 0-based by
     count descending then id ascending."""
     counts = features.groupBy("track_id").agg(F.count(F.lit(1)).alias("n"))
-    model = StringIndexer(inputCol="track_id", outputCol="track_idIndex",
-                          stringOrderType="frequencyDesc").fit(features.select("track_id"))
-    return model.transform(counts).select("track_id", "n", "track_idIndex")
+    return ranked(counts, [F.desc("n"), F.col("track_id")], "track_idIndex")
 
 
 def genre_tokens(features: DataFrame) -> DataFrame:
@@ -163,13 +182,12 @@ def vector_columns(df: DataFrame, vector: str, k: int, prefix: str = "v") -> Dat
 # ---------------------------------------------------------------------------------------
 
 
-def tile_count(rows: int, parallelism: int = 1, rows_per_tile: int = 1024,
-               max_tiles: int = 256) -> int:
+def tile_count(rows: int, parallelism: int = 1, rows_per_tile: int = 1024) -> int:
     """Tiles per side: a tile pair holds at most about ``rows_per_tile`` squared pairs, and
     there are at least four tile pairs per task slot so the grid balances over the cluster."""
     by_size = math.ceil(rows / rows_per_tile)
     by_slots = math.ceil(math.sqrt(4 * max(1, parallelism)))
-    return max(1, min(max_tiles, max(by_size, by_slots)))
+    return max(1, by_size, by_slots)
 
 
 def _grid(df: DataFrame, tiles: int) -> DataFrame:
@@ -312,56 +330,68 @@ def nearest_tracks(rows: DataFrame, value_columns: list[str], tiles: int,
 
 
 def lsh_projections(rows: int) -> int:
-    """Projections per LSH table for ``rows`` vectors: about log2(rows) / 2, in [4, 16].
+    """Projections per LSH table for ``rows`` vectors: about log2(rows) / 2, at least 4.
 
     Bucket occupancy falls geometrically with each concatenated projection, so the count
     grows with the log of the data to keep the candidate pairs a shrinking share of all
     pairs as the catalog grows.
     """
-    return max(4, min(16, math.ceil(math.log2(max(rows, 2)) / 2)))
+    return max(4, math.ceil(math.log2(max(rows, 2)) / 2))
+
+
+def lsh_tables(projections: int, recall: float, width: float) -> int:
+    """Tables needed to find a pair at the radius with chance ``recall``, for buckets of
+    ``width`` radii."""
+    tail = math.erfc(width / math.sqrt(2))
+    one = 1 - tail - 2 / (math.sqrt(2 * math.pi) * width) * (1 - math.exp(-width**2 / 2))
+    return math.ceil(math.log(1 - recall) / math.log(1 - one**projections))
 
 
 def approx_nearest_tracks(rows: DataFrame, value_columns: list[str], radius: float = 1.0,
-                          tables: int = 10, projections: int | None = None,
-                          bucket_width: float | None = None, seed: int = 42) -> DataFrame:
+                          recall: float = 0.98, projections: int | None = None,
+                          seed: int = 42) -> DataFrame:
     """Pairs of different tracks within ``radius``, found by p-stable LSH (Datar et al.,
     "Locality-Sensitive Hashing Scheme Based on p-Stable Distributions", SoCG 2004).
 
-    Each of ``tables`` hash tables concatenates ``projections`` random Gaussian
-    projections quantized to ``bucket_width`` (default ``4 * radius``); rows meet in an
-    equi-join on (table, bucket). Concatenation keeps buckets small, several tables keep
-    recall high; without an explicit count, :func:`lsh_projections` sizes it from the row
-    count. Pairs found by any table are verified with the exact distance, so every
-    reported pair is within the radius; a pair in no common bucket is missed, which is
-    the approximation. Columns: ori_track_id, sea_track_id, norm (the smallest distance
-    of their rows).
+    Each hash table concatenates ``projections`` random Gaussian projections quantized to
+    four radii into one key; rows meet in an equi-join on it. Concatenation keeps buckets
+    small. The number of tables follows from the projections so that a pair exactly at the
+    radius is found with chance ``recall`` at any size of catalog, closer pairs more often.
+    Pairs are verified with the exact distance. Columns: ori_track_id, sea_track_id, norm
+    (the smallest distance of their rows), each pair in both directions.
     """
-    import random
-
     if projections is None:
         projections = lsh_projections(rows.count())
-    width = bucket_width if bucket_width is not None else 4.0 * radius
-    rng = random.Random(seed)
-    dims = len(value_columns)
-    keys = []
-    for t in range(tables):
-        parts = []
-        for _ in range(projections):
-            a = [rng.gauss(0.0, 1.0) for _ in range(dims)]
-            b = rng.uniform(0.0, width)
-            dot = sum((F.col(c) * F.lit(w) for c, w in zip(value_columns, a)), F.lit(b))
-            parts.append(F.floor(dot / F.lit(width)))
-        keys.append(F.struct(F.lit(t).alias("t"), F.array(*parts).alias("h")))
-    base = rows.select("track_id", *value_columns)
-    hashed = base.withColumn("_bucket", F.explode(F.array(*keys)))
+    width = 4.0
+    tables = lsh_tables(projections, recall, width)
+    base = rows.select("track_id", *[F.col(c).cast("double").alias(c) for c in value_columns])
+
+    names = base.columns
+
+    def buckets(batches):
+        rng = np.random.default_rng(seed)
+        turn = rng.standard_normal((len(value_columns), tables * projections))
+        shift = rng.uniform(0, width * radius, tables * projections)
+        mark = rng.integers(1, 2**62, projections) * 2 + 1
+        for batch in batches:
+            values = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in value_columns], 1)
+            cells = np.floor((values @ turn + shift) / (width * radius)).astype(np.int64)
+            keys = (cells.reshape(len(values), tables, projections) * mark).sum(2) + np.arange(tables)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(keys.tolist(), pa.list_(pa.int64()))], [*names, "keys"])
+
+    hashed = base.mapInArrow(buckets, StructType([*base.schema.fields, StructField("keys", ArrayType(LongType()))]))
+    hashed = hashed.withColumn("_bucket", F.explode("keys")).drop("keys")
     left = hashed.select(*[F.col(c).alias(f"ori_{c}") for c in base.columns], "_bucket")
     right = hashed.select(*[F.col(c).alias(f"sea_{c}") for c in base.columns], "_bucket")
     norm = euclidean_distance([f"ori_{c}" for c in value_columns],
                               [f"sea_{c}" for c in value_columns])
-    return (
-        left.join(right, "_bucket")
-        .where(F.col("ori_track_id") != F.col("sea_track_id"))
+    found = (
+        left.join(right, "_bucket").where(F.col("ori_track_id") < F.col("sea_track_id"))
         .select("ori_track_id", "sea_track_id", norm.alias("norm"))
         .where(F.col("norm") <= radius)
         .groupBy("ori_track_id", "sea_track_id").agg(F.min("norm").alias("norm"))
     )
+    ends = F.array(F.struct("ori_track_id", "sea_track_id"),
+                   F.struct(F.col("sea_track_id").alias("ori_track_id"), F.col("ori_track_id").alias("sea_track_id")))
+    return found.select(F.explode(ends).alias("p"), "norm").select("p.ori_track_id", "p.sea_track_id", "norm")

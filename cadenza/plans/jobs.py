@@ -2,12 +2,15 @@
 
 Each job reads its inputs, stores every result under its own name in a
 :class:`~cadenza.sources.TableStore` (replacing earlier content, laid out by its lookup or
-sort keys) and reports what it stored. Without an explicit store, a new folder below the
-shared scratch root of ``spark.checkpoint.dir`` is used.
+sort keys) and reports what it stored. Without an explicit store, each job has one folder for
+each catalog folder below the shared scratch root of ``spark.checkpoint.dir``, so a rerun
+replaces what the last one stored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -18,9 +21,10 @@ from cadenza.operators.catalog import search_documents
 from cadenza.operators.cleaning import clean_albums, clean_artists, clean_tracks
 from cadenza.plans.playlists import build_baskets
 from cadenza.plans.similarity import SCALED, SimilarityInputs
+from cadenza.plans.storage import SEARCH_DOCUMENT
 from cadenza.operators import similarity as sim
-from cadenza.sources import Catalog, TableStore, export_search_documents, materialize
-from cadenza.sources.store import input_signature, new_run_folder, run_concurrently
+from cadenza.sources import Catalog, TableStore, export_search_documents, load_catalog, materialize
+from cadenza.sources.store import input_signature, run_concurrently, run_folder
 
 CLEANERS = {"tracks": clean_tracks, "albums": clean_albums, "artists": clean_artists}
 
@@ -43,33 +47,67 @@ SIMILARITY_ORDER = ["ori_track_id", "norm"]
 _COUNTS = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
 
 
-def _store(spark: SparkSession, store: TableStore | None, label: str) -> TableStore:
-    return store or TableStore(spark, new_run_folder(spark, label))
+# Tables whose leading key has values with very many rows: files are cut on all keys.
+HOT_LEADING_KEY = {"playlist"}
 
 
-def store_catalog(catalog: Catalog, store: TableStore, names=None) -> dict[str, int]:
-    """Read raw tables by declared schema, clean tracks, albums and artists, and replace
-    each stored table, laid out by its lookup keys. Returns rows stored per table."""
-    def write(name):
-        df = catalog.raw(name)
+def _store(spark: SparkSession, store: TableStore | None, label: str, root: str) -> TableStore:
+    return store or TableStore(spark, run_folder(spark, label, root))
+
+
+def store_tables(tables: Mapping[str, DataFrame], store: TableStore,
+                 keys: Mapping[str, list[tuple[str, int]]] = schemas.INDEX_KEYS) -> dict[str, int]:
+    """Clean tracks, albums and artists, and replace each stored table, laid out by its
+    lookup keys. Returns rows stored per table."""
+    def write(name, df):
         if name in CLEANERS:
             df = CLEANERS[name](df)
-        return lambda: store.write_clustered(df, name, schemas.INDEX_KEYS.get(name, []))
+        own = keys.get(name, [])
+        cut = len(own) if name in HOT_LEADING_KEY else 1
+        return lambda: store.write_clustered(df, name, own, cut_keys=cut)
+
+    return run_concurrently({name: write(name, df) for name, df in tables.items()})
+
+
+def store_catalog(catalog: Catalog, store: TableStore, names=None) -> dict[str, int]:
+    """:func:`store_tables` for the raw tables of a catalog folder."""
+    return store_tables({name: catalog.raw(name) for name in names or list(schemas.RAW_TABLES)}, store)
+
+
+def export_stored_catalog(store: TableStore, target: str) -> int:
+    """Build the search documents from the stored tables and replace their export."""
+    docs = search_documents(store.read("artists"), store.read("albums"), store.read("tracks"),
+                            store.read("r_albums_artists"), store.read("r_albums_tracks"),
+                            store.read("r_artist_genre"))
+    return export_search_documents(docs, target)
 
-    return run_concurrently({name: write(name) for name in names or list(schemas.RAW_TABLES)})
+
+def ingest_exports(spark: SparkSession, manifest: Mapping[str, Mapping], store: TableStore,
+                   export_target: str | None = None, multi_line: bool = True) -> DataFrame:
+    """The ingest job from CSV exports: load the tables that ``manifest`` names (see
+    :func:`~cadenza.sources.load_catalog`), then store and export them as
+    :func:`ingest_catalog` does, laid out by the manifest's index keys.
+
+    Returns the exported search documents. A missing table or declared column raises
+    ``ValueError`` before anything is stored.
+    """
+    missing = sorted(set(schemas.RAW_TABLES) - set(manifest))
+    if missing:
+        raise ValueError(f"the manifest lacks {', '.join(missing)}")
+    tables, keys = load_catalog(spark, manifest, multi_line=multi_line)
+    store_tables({name: tables[name] for name in schemas.RAW_TABLES}, store, keys)
+    target = export_target or store.path("search_documents")
+    export_stored_catalog(store, target)
+    return spark.read.schema(SEARCH_DOCUMENT).json(target)
 
 
 def ingest_catalog(spark: SparkSession, root: str, store: TableStore | None = None,
                    export_target: str | None = None) -> DataFrame:
     """The ingest job: store the ten catalog tables (three validated) and build and export
     the search documents. Returns (table_name, row_count) for the 11 stored results."""
-    store = _store(spark, store, "ingest")
+    store = _store(spark, store, "ingest", root)
     counts = store_catalog(Catalog(spark, root), store)
-    docs = search_documents(store.read("artists"), store.read("albums"), store.read("tracks"),
-                            store.read("r_albums_artists"), store.read("r_albums_tracks"),
-                            store.read("r_artist_genre"))
-    target = export_target or store.path("search_documents")
-    counts["search_documents"] = export_search_documents(docs, target)
+    counts["search_documents"] = export_stored_catalog(store, export_target or store.path("search_documents"))
     return spark.createDataFrame(sorted(counts.items()), _COUNTS)
 
 
@@ -97,7 +135,7 @@ def run_popularity_charts(store: TableStore) -> DataFrame:
     """Compute the eight charts from the stored clean catalog and replace each stored
     chart, laid out by its sort keys. Returns (chart, row_count)."""
     def write(name, df):
-        return lambda: store.write_clustered(df, name, CHART_KEYS[name])
+        return lambda: store.write_clustered(df, name, CHART_KEYS[name], cut_keys=len(CHART_KEYS[name]))
 
     counts = run_concurrently({name: write(name, df) for name, df in chart_tables(store).items()})
     schema = StructType([StructField("chart", StringType()), StructField("row_count", LongType())])
@@ -111,7 +149,7 @@ CHART_INPUTS = ["tracks", "albums", "artists", "r_albums_tracks", "r_albums_arti
 def popularity_charts(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """The charts job over a catalog folder: stores the clean catalog tables the charts
     read, then runs :func:`run_popularity_charts` on them."""
-    store = _store(spark, store, "charts")
+    store = _store(spark, store, "charts", root)
     store_catalog(Catalog(spark, root), store, CHART_INPUTS)
     return run_popularity_charts(store)
 
@@ -127,7 +165,7 @@ def track_similarity_job(spark: SparkSession, root: str, store: TableStore | Non
     the pairs; a lookup of one track reads one folder, pruned further by row-group
     statistics on ori_track_id.
     """
-    store = _store(spark, store, "similarity")
+    store = _store(spark, store, "similarity", root)
     s = SimilarityInputs(spark, root)
     rows = s.scaled_columns
     pairs = sim.pair_distances(rows, SCALED, s.tiles(rows), keep_tile=True).select(
@@ -145,7 +183,7 @@ def playlist_patterns_job(spark: SparkSession, root: str, store: TableStore | No
     association rules, both stored; prints ``show`` rows of each and returns the rules.
 
     Baskets are mined once; the rules are derived from the stored itemsets."""
-    store = _store(spark, store, "patterns")
+    store = _store(spark, store, "patterns", root)
     catalog = Catalog(spark, root)
     plan = build_baskets(catalog)
     baskets = materialize(spark, store.path("_baskets"), lambda: plan,

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +54,9 @@ def read_csv(
     Columns are always read as text first, so numbers keep their exact written form.
     With a ``schema`` the result is bound by name (see :func:`conform`); with
     ``as_text`` every declared column stays a string. Without a schema, types are inferred.
+
+    A folder's files are bound each by its own header, whatever the order of its columns.
+    ``multi_line=False`` lets Spark split large files whose fields hold no line breaks.
     """
     reader = (
         spark.read.option("header", True)
@@ -64,11 +69,24 @@ def read_csv(
         .option("emptyValue", "")
     )
     if schema is None:
-        return reader.option("inferSchema", True).csv(path)
-    raw = reader.csv(path)
-    if as_text:
+        reader = reader.option("inferSchema", True)
+    elif as_text:
         schema = StructType([f.__class__(f.name, StringType(), True) for f in schema.fields])
-    return conform(raw, schema)
+    groups = _files_by_header(spark, path)
+    parts = [reader.csv(files) for files in groups] if len(groups) > 1 else [reader.csv(path)]
+    if schema is not None:
+        parts = [conform(part, schema) for part in parts]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The non-empty files at ``path``, grouped by their first line."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"), "value",
+        F.monotonically_increasing_id().alias("line"))
+    headers = lines.where("at = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    grouped = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return [[unquote(f) for f in row.files] for row in grouped.orderBy("header").collect()]
 
 
 def load_catalog(
@@ -76,6 +94,7 @@ def load_catalog(
     manifest: Mapping[str, Mapping],
     *,
     text_columns: Mapping[str, StructType] | None = None,
+    multi_line: bool = True,
 ) -> tuple[dict[str, DataFrame], dict[str, list[tuple[str, int]]]]:
     """Load every table of a parsed manifest ``{name: {"path": ..., "index": [...]}}``.
 
@@ -92,7 +111,7 @@ def load_catalog(
     tables: dict[str, DataFrame] = {}
     specs: dict[str, list[tuple[str, int]]] = {}
     for name, entry in manifest.items():
-        tables[name] = read_csv(spark, entry["path"], declared.get(name))
+        tables[name] = read_csv(spark, entry["path"], declared.get(name), multi_line=multi_line)
         keys: list[tuple[str, int]] = []
         for order in entry.get("index") or []:
             for column, direction in order.items():

@@ -42,6 +42,12 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/cadenza/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def run_folder(spark: SparkSession, label: str, root: str) -> str:
+    """The folder below the shared scratch root where runs of one job over one input keep
+    their results and progress, so that a later run replaces or resumes them."""
+    return f"{scratch_root(spark)}/cadenza/{label}-{fingerprint(root=root.rstrip('/'))}"
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -120,13 +126,16 @@ class TableStore:
         return int(obs.get["rows"])
 
     def write_clustered(self, df: DataFrame, name: str,
-                        keys: Sequence[tuple[str, int]], layout: str = "range") -> int:
+                        keys: Sequence[tuple[str, int]], layout: str = "range",
+                        cut_keys: int = 1) -> int:
         """Replace the table with ``df`` laid out by its lookup keys.
 
-        ``layout="range"``: rows are range-partitioned on the keys and sorted within each
-        partition, so files cover disjoint ranges of the leading key and Parquet min/max
-        statistics let a lookup of one key value skip every other file and row group.
-        Range bounds come from a sample of ``df``, which costs one extra pass over it.
+        ``layout="range"``: rows are range-partitioned on the first ``cut_keys`` keys and
+        sorted on all keys within each partition. With one, files cover disjoint ranges of
+        the leading key, so a lookup of one value reads one file. Where single values of the
+        leading key hold very many rows (a popularity, a user), cut on more keys: a value
+        may then span neighbouring files. Range bounds come from a sample of ``df``, which
+        costs one extra pass over it.
 
         ``layout="hash"``: rows are hash-partitioned on the leading key and sorted within
         each file, with no sampling pass. All rows of one key value land in one file, in
@@ -140,7 +149,7 @@ class TableStore:
         if layout == "hash":
             laid_out = df.repartition(F.col(keys[0][0])).sortWithinPartitions(*order)
         elif layout == "range":
-            laid_out = df.repartitionByRange(*order).sortWithinPartitions(*order)
+            laid_out = df.repartitionByRange(*order[:cut_keys]).sortWithinPartitions(*order)
         else:
             raise ValueError(f"unknown layout {layout!r}")
         return self.replace(laid_out, name)
@@ -157,10 +166,10 @@ def replace_table(df: DataFrame, store: TableStore, name: str) -> int:
 
 
 def write_clustered(df: DataFrame, store: TableStore, name: str,
-                    keys: Sequence[tuple[str, int]], layout: str = "range") -> int:
+                    keys: Sequence[tuple[str, int]], layout: str = "range", cut_keys: int = 1) -> int:
     """Replace a stored table, laid out by its lookup keys (see
     :meth:`TableStore.write_clustered`)."""
-    return store.write_clustered(df, name, keys, layout)
+    return store.write_clustered(df, name, keys, layout, cut_keys)
 
 
 def export_search_documents(df: DataFrame, target: str, fmt: str = "json",
@@ -181,33 +190,18 @@ def export_search_documents(df: DataFrame, target: str, fmt: str = "json",
 
 
 def input_signature(spark: SparkSession, df: DataFrame) -> str:
-    """A digest of the files ``df`` reads: their paths, sizes and modification times.
+    """A digest of the files ``df`` reads: their full paths, sizes and modification times.
 
     It changes whenever an input file is added, removed or rewritten. Each folder is listed
-    once, so a table of many files costs one listing call, not one call per file.
+    once by Spark's file reader, which spreads large listings over the cluster, and no file
+    is opened: the binary reader takes only the columns asked for.
     """
-    from urllib.parse import urlparse
-
-    files = sorted(df.inputFiles())
-    by_folder: dict[str, set[str]] = {}
-    for path in files:
-        by_folder.setdefault(path.rsplit("/", 1)[0], set()).add(urlparse(path).path)
-    entries = []
-    for folder, wanted in sorted(by_folder.items()):
-        fs, jpath = _hadoop_fs(spark, folder)
-        for status in fs.listStatus(jpath):
-            path = urlparse(status.getPath().toString()).path
-            if path in wanted:
-                entries.append((path, int(status.getLen()), int(status.getModificationTime())))
-    if len(entries) != len(files):
-        # A path spelled differently from the listing: fall back to one lookup per file.
-        entries = []
-        for path in files:
-            fs, jpath = _hadoop_fs(spark, path)
-            status = fs.getFileStatus(jpath)
-            entries.append((urlparse(path).path, int(status.getLen()),
-                            int(status.getModificationTime())))
-    return fingerprint(files=sorted(entries))
+    folders = sorted({path.rsplit("/", 1)[0] for path in df.inputFiles()})
+    if not folders:
+        return fingerprint(files=[])
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    files, total = spark.read.format("binaryFile").load(folders).agg(F.count("*"), F.sum(mark)).first()
+    return fingerprint(folders=folders, files=files, total=str(total))
 
 
 # Checkpoints shared by the queries of one application, keyed by stage and by the

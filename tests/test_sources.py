@@ -108,7 +108,8 @@ def test_saved_baskets_follow_rewritten_inputs(spark, sf001, workdir):
 
     # A private copy of the catalog, rewritten between the two runs.
     root = f"{workdir}/catalog"
-    shutil.copytree(sf001, root)
+    shutil.copytree(sf001, root, copy_function=shutil.copyfile)
+    os.chmod(root, 0o755)  # the source folder may be read-only
     first = materialized_baskets(spark, root, path=f"{workdir}/saved").count()
     pq.write_table(pq.read_table(f"{sf001}/playlist.parquet").slice(0, 100),
                    f"{root}/playlist.parquet")
