@@ -223,8 +223,9 @@ def repeated_bytes(documents: DataFrame, width: int = 100) -> DataFrame:
     bytes, concatenated) and spans ([start, end) byte offsets). Null texts count as empty.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    twice = texts.mapInArrow(lambda batches: _scan(batches, width, True), "anchor long").groupBy("anchor").count().where(
-        "count > 1").select("anchor")
+    # Written first, so that the join below can split an anchor that very many texts hold.
+    twice = saved(texts.mapInArrow(lambda batches: _scan(batches, width, True), "anchor long").groupBy("anchor").count()
+                  .where("count > 1").select("anchor"), "anchors")
     scanned = texts.mapInArrow(lambda batches: _scan(batches, width, False),
                                "anchor long, whole long, doc_id long, at int, size smallint, lead smallint")
     found = saved(scanned.join(twice, "anchor", "left_semi"), "stretches")
