@@ -41,6 +41,9 @@ def paragraph_bounds(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray,
     cut = np.ones(len(words), bool)
     for step in range(1, REACH + 1):
         cut &= (padded[at] <= padded[at - step]) & (padded[at] < padded[np.minimum(at + step, len(padded) - 1)])
+    # No short ends: they would be too short to compare.
+    place = np.arange(len(words)) - first[:-1][text]
+    cut &= (place >= REACH) & (counts[text] - place >= REACH)
     cut[first[:-1][counts > 0]] = True
     starts = np.flatnonzero(cut)
     return np.append(starts, len(words)), np.bincount(text[starts], minlength=len(counts))
@@ -130,8 +133,9 @@ def repeated_passages(documents: DataFrame, words: int = 5, percent: int = 80,
     components = connected_components(links).withColumnRenamed("node", "digest")
     placed = (met.select("doc_id", "part", "n_words", "digest").distinct().join(components, "digest", "left")
               .withColumn("component", F.coalesce("component", "digest")))
-    keepers = placed.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")
-                                              ).where("last > first_doc_id").drop("last")
+    # Written first, so that the join below can split a component of very many documents.
+    keepers = saved(placed.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+                    .where("last > first_doc_id").drop("last"), "keepers")
     repeats = placed.join(keepers, "component").where("doc_id != first_doc_id")
     in_text = Window.partitionBy("doc_id")
     return (repeats.withColumn("run", F.col("part") - F.row_number().over(in_text.orderBy("part")))
