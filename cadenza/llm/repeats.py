@@ -206,7 +206,9 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _all_but_first(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Of rows with equal keys: the first of each, and the spans of all others."""
-    firsts = rows.groupBy(*keys).agg(F.min(F.struct("doc_id", "at", "size", "lead")).alias("first"), F.count("*").alias("copies"))
+    # Written first, so that the join below can split a stretch that very many texts hold.
+    firsts = saved(rows.groupBy(*keys).agg(
+        F.min(F.struct("doc_id", "at", "size", "lead")).alias("first"), F.count("*").alias("copies")), "firsts")
     place = firsts.where("copies > 1").select(*keys, F.col("first.doc_id").alias("first_id"), F.col("first.at").alias("first_at"))
     others = rows.join(place, keys).where("doc_id != first_id or at != first_at").select(
         "doc_id", F.col("at").alias("start"), (F.col("at") + F.col("size")).cast("int").alias("end"))
@@ -230,7 +232,6 @@ def repeated_bytes(documents: DataFrame, width: int = 100) -> DataFrame:
                                "anchor long, whole long, doc_id long, at int, size smallint, lead smallint")
     found = saved(scanned.join(twice, "anchor", "left_semi"), "stretches")
     firsts, copies = _all_but_first(found, ["anchor", "whole"])
-    firsts = saved(firsts, "firsts")
 
     crowds = firsts.groupBy("anchor").agg(F.count("*").alias("crowd")).where("crowd > 1")
     wanted = firsts.join(crowds, "anchor").groupBy("doc_id").agg(
