@@ -27,7 +27,8 @@ MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 #: Kinds of models in a model file.
 UNIGRAM, BPE = 1, 2
-SLICE_BYTES = 8 << 20
+#: Texts that are handled at once; decoding takes about 25 bytes of memory for each of them.
+SLICE_BYTES = 2 << 20
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | float | bytes]]:
