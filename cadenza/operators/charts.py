@@ -8,10 +8,14 @@ Global sorts are range-partitioned by Spark; the artist top-k is a bounded
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions import release_month
+from cadenza.operators.similarity import ranked
 
 POPULARITY_ABOVE = 10
 AFTER_MONTH = 202000
@@ -158,3 +162,39 @@ def genre_popularity_quantiles(artist_genre_rows_: DataFrame,
         .select("genre", "n", F.col("q")[0].cast("int").alias("p50"),
                 F.col("q")[1].cast("int").alias("p90"))
     )
+
+
+def chart_places(charts: Mapping[tuple[str, str], DataFrame], keys: Mapping[str, Sequence[tuple[str, int]]],
+                 items: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Each item's place in each chart, from 1 without gaps: (month, chart, item, place).
+
+    ``charts`` holds rows by (month, chart name), ``keys`` each chart's sort keys (column, 1
+    ascending / -1 descending) with descending numbers first and ``items`` the columns that
+    name an item. An item counts once, at its first row. All charts are ranked in one
+    distributed sort.
+    """
+    def placed(month: str, chart: str, rows: DataFrame) -> DataFrame:
+        falling = [F.coalesce(-F.col(c).cast("decimal(38,18)"), F.lit("1e19").cast("decimal(38,18)"))
+                   for c, direction in keys[chart] if direction < 0]
+        falling += [F.lit(0).cast("decimal(38,18)")] * (3 - len(falling))
+        return rows.select(F.lit(month).alias("month"), F.lit(chart).alias("chart"),
+                           F.array(*[F.col(c).cast("string") for c in items[chart]]).alias("item"),
+                           F.array(*falling).alias("order"))
+
+    rows = reduce(DataFrame.unionAll, [placed(*name, df) for name, df in charts.items()])
+    first = rows.groupBy("month", "chart", "item").agg(F.min("order").alias("order"))
+    places = ranked(first, [F.col(c) for c in ("month", "chart", "order", "item")], "at")
+    starts = places.groupBy("month", "chart").agg(F.min("at").alias("start"))
+    return places.join(starts, ["month", "chart"]).select(
+        "month", "chart", "item", (F.col("at") - F.col("start") + 1).cast("long").alias("place"))
+
+
+def chart_movement(places: DataFrame, previous: str, current: str) -> DataFrame:
+    """How far each chart item rose (positive) or fell between two months of
+    :func:`chart_places`; null where one of them lacks it."""
+    def place(month: str) -> Column:
+        return F.max(F.when(F.col("month") == month, F.col("place")))
+
+    return places.groupBy("chart", "item").agg(
+        place(previous).alias("previous_rank"), place(current).alias("current_rank"),
+    ).withColumn("movement", F.col("previous_rank") - F.col("current_rank"))

@@ -5,9 +5,8 @@ credit holds 16 values (artist index, genre embedding, popularity, 13 audio valu
 vectors are projected on their top 8 principal components *before* scaling, then each
 coordinate is divided by its sample standard deviation. Distances are Euclidean.
 
-Artists are ranked by a distributed sort. The word embedding keeps a vocabulary on the driver,
-bounded by the number of genre words; PCA gathers one 16x16 covariance matrix. Feature rows
-themselves stay distributed.
+Artists are ranked by a distributed sort, and the word embedding is trained on distributed
+counts of word pairs; PCA gathers one 16x16 covariance matrix.
 """
 
 from __future__ import annotations
@@ -16,8 +15,8 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler, Word2Vec
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
@@ -127,22 +126,52 @@ def genre_tokens(features: DataFrame) -> DataFrame:
     return features.withColumn("tokens", split_genres("genre"))
 
 
-def embed_genres(features: DataFrame, size: int = 1, min_count: int = 0, seed: int = 42,
-                 num_partitions: int | None = None) -> DataFrame:
-    """Train a word embedding on the genre tokens; ``genreVec`` is the mean of a row's
-    token vectors.
+def word_values(token_lists: DataFrame, window: int = 5, steps: int = 4, seed: int = 42) -> DataFrame:
+    """One number for each word, near for words that occur together: (word, value).
 
-    Training rows are sorted first and the seed is fixed, so a refit on the same rows
-    gives the same vectors. Training runs in ``num_partitions`` tasks (default one):
-    Spark averages the vectors of several partitions, but it deals sentences to them in
-    shuffle-fetch order, so only a single partition repeats exactly. The sentences are a
-    few genre words per eligible credit.
+    ``token_lists`` has tokens and count (how often that list occurs). Words start at random
+    values, drawn from a hash, and move ``steps`` times to the average of their neighbours
+    within ``window`` words and their own. What differs between words of unlike company fades
+    last (diffusion maps, Coifman and Lafon, 2006). The values have mean 0 and standard
+    deviation 1 over the words' pairs. All sums are of decimals, so that they do not depend on
+    the order or the partitions of the rows.
+    """
+    ensure_checkpoint_dir(token_lists.sparkSession)
+    placed = token_lists.select("count", "tokens", F.posexplode("tokens").alias("at", "word"))
+    near = placed.select("word", F.explode(F.slice("tokens", F.col("at") + 2, F.lit(window))).alias("other"), "count")
+    own = placed.select("word", F.col("word").alias("other"), "count")
+    pairs = near.union(near.select("other", "word", "count")).union(own).groupBy("word", "other").agg(
+        F.sum("count").alias("weight")).checkpoint()
+    number = "decimal(18,12)"
+    values = pairs.select(F.col("word").alias("other")).distinct().withColumn(
+        "value", (F.xxhash64("other", F.lit(seed)) / F.lit(2.0**63)).cast(number))
+    for _ in range(steps):
+        total = F.sum((F.col("weight") * F.col("value")).cast("decimal(38,12)")).cast("double")
+        values = pairs.join(values.select("other", "value"), "other").groupBy("word").agg(
+            (total / F.sum("weight")).cast(number).alias("value"), F.sum("weight").alias("weight"),
+        ).withColumnRenamed("word", "other")
+    values = values.checkpoint()
+    weighted = [F.sum((F.col("weight") * x).cast("decimal(38,12)")).cast("double") / F.sum("weight")
+                for x in (F.col("value"), F.col("value") * F.col("value"))]
+    mean, square = values.agg(*weighted).first()
+    spread = math.sqrt(max(square - mean**2, 0)) if mean is not None else 0
+    return values.select(F.col("other").alias("word"), ((F.col("value").cast("double") - (mean or 0)) / (spread or 1)).alias("value"))
+
+
+def embed_genres(features: DataFrame, window: int = 5, steps: int = 4, seed: int = 42) -> DataFrame:
+    """Train a one-dimensional embedding of the genre words (:func:`word_values`);
+    ``genreVec`` is the mean of a row's token values.
+
+    Training sees how often words occur together, counted over all rows, so a refit on the
+    same rows gives the same vectors. A row without tokens gets 0.
     """
     tokens = features if "tokens" in features.columns else genre_tokens(features)
-    training = tokens.select("artist_id", "track_id", "tokens").orderBy("artist_id", "track_id")
-    w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol="tokens",
-                   outputCol="genreVec", numPartitions=num_partitions or 1)
-    return w2v.fit(training).transform(tokens)
+    lists = tokens.where("size(tokens) > 0").groupBy("tokens").count()
+    words = word_values(lists, window, steps, seed)
+    means = lists.select("tokens", F.explode("tokens").alias("word")).join(words, "word").groupBy("tokens").agg(
+        F.avg(F.col("value").cast("decimal(18,12)")).cast("double").alias("_mean"))
+    return tokens.join(means, "tokens", "left").select(
+        *[tokens[c] for c in tokens.columns], array_to_vector(F.array(F.coalesce("_mean", F.lit(0.0)))).alias("genreVec"))
 
 
 def assemble_features(embedded: DataFrame) -> DataFrame:

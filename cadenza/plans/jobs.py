@@ -19,12 +19,15 @@ from cadenza import schemas
 from cadenza.operators import charts, patterns
 from cadenza.operators.catalog import search_documents
 from cadenza.operators.cleaning import clean_albums, clean_artists, clean_tracks
+from cadenza.operators.recommendations import next_tracks
+from cadenza.plans.logs import listening_events
 from cadenza.plans.playlists import build_baskets
 from cadenza.plans.similarity import SCALED, SimilarityInputs
 from cadenza.plans.storage import SEARCH_DOCUMENT
 from cadenza.operators import similarity as sim
 from cadenza.sources import Catalog, TableStore, export_search_documents, load_catalog, materialize
-from cadenza.sources.store import input_signature, run_concurrently, run_folder
+from cadenza.sources.store import input_signature, path_exists, run_concurrently, run_folder
+from cadenza.streaming.events import distinct_events
 
 CLEANERS = {"tracks": clean_tracks, "albums": clean_albums, "artists": clean_artists}
 
@@ -161,20 +164,83 @@ def track_similarity_job(spark: SparkSession, root: str, store: TableStore | Non
 
     The pairs are the largest data of the whole application, so they are written where
     they are computed: one folder per tile of the first track (``ori_tile``, the hash
-    tile of ``ori_track_id``), each file sorted by ori_track_id and norm. No shuffle moves
-    the pairs; a lookup of one track reads one folder, pruned further by row-group
-    statistics on ori_track_id.
+    tile of ``ori_track_id`` among ``tiles``), each file sorted by ori_track_id and norm. No
+    shuffle moves the pairs; :func:`similar_tracks` reads one folder, pruned further by
+    row-group statistics on ori_track_id.
     """
     store = _store(spark, store, "similarity", root)
     s = SimilarityInputs(spark, root)
     rows = s.scaled_columns
-    pairs = sim.pair_distances(rows, SCALED, s.tiles(rows), keep_tile=True).select(
-        "ori_tile", "ori_track_id", "sea_track_id", "norm")
+    tiles = s.tiles(rows)
+    pairs = sim.pair_distances(rows, SCALED, tiles, keep_tile=True).select(
+        F.lit(tiles).alias("tiles"), "ori_tile", "ori_track_id", "sea_track_id", "norm")
     store.replace(pairs.sortWithinPartitions(*SIMILARITY_ORDER), "SimTrack",
-                  partition_by=["ori_tile"])
+                  partition_by=["tiles", "ori_tile"])
+    inputs = input_signature(spark, s.track_features)
+    store.replace(spark.range(1).select(F.lit(inputs).alias("inputs")), "SimTrackInputs")
     return store.read("SimTrack").select("ori_track_id", "sea_track_id", "norm")
 
 
+def stored_similarities(spark: SparkSession, root: str, store: TableStore | None = None) -> TableStore:
+    """The store with ``SimTrack``; the similarity job runs only where it holds none for the
+    present input files."""
+    store = _store(spark, store, "similarity", root)
+    inputs = input_signature(spark, SimilarityInputs(spark, root).track_features)
+    complete = all(path_exists(spark, f"{store.path(name)}/_SUCCESS") for name in ("SimTrack", "SimTrackInputs"))
+    if not complete or store.read("SimTrackInputs").first().inputs != inputs:
+        track_similarity_job(spark, root, store)
+    return store
+
+
+def similar_tracks(store: TableStore, track_id: str) -> DataFrame:
+    """The stored neighbours of one track, nearest first, from the one folder that can hold them."""
+    tile = F.pmod(F.xxhash64(F.lit(track_id)), F.col("tiles")) == F.col("ori_tile")
+    return store.read("SimTrack").where(tile & (F.col("ori_track_id") == track_id)).select(
+        "ori_track_id", "sea_track_id", "norm").orderBy("norm", "sea_track_id")
+
+
+def similarity_by_track_lookup(spark: SparkSession, root: str, track_id: str | None = None,
+                               store: TableStore | None = None) -> DataFrame:
+    """Stored neighbours of ``track_id``; without one, of the last track in binary order."""
+    if track_id is None:
+        track_id = SimilarityInputs(spark, root).complete_features.agg(F.max("track_id")).first()[0]
+    return similar_tracks(stored_similarities(spark, root, store), track_id or "")
+
+
+def online_recommendations(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """The online job: take what the log topic has brought since the last run, and replace the
+    ten tracks to offer each user next (stored as ``NextTracks``)."""
+    heard = distinct_events(listening_events(spark, root))
+    store = stored_similarities(spark, root, store)
+    store.replace(next_tracks(heard, store.read("SimTrack")), "NextTracks")
+    return store.read("NextTracks")
+
+
+# The columns that name an item of each chart.
+CHART_ITEMS = {
+    "TopTracks": ["id"], "TopAlbums": ["id"], "AnnualTopAlbums": ["id"], "AnnualTopTracks": ["album_id", "track_id"],
+    "FaveSingers": ["id"], "TopSingers": ["id"], "FaveGenres": ["genre"], "AnnualFaveGenres": ["genre", "releaseDate"],
+}
+
+
+def chart_history(spark: SparkSession, root: str, folder: str | None = None, previous: str = "last_month",
+                  current: str = "this_month") -> DataFrame:
+    """The chart-history job: the eight charts of two ingests, each stored under its own month
+    below ``folder``, and how far each entry rose or fell.
+
+    The previous ingest has its own tracks, albums and artists (``<table>_last_month``); the
+    links between them serve both. A rerun replaces the charts of the months it computes.
+    """
+    folder = folder or run_folder(spark, "chart-history", root)
+    catalog, charted = Catalog(spark, root), {}
+    for month, suffix in ((previous, "_last_month"), (current, "")):
+        store = TableStore(spark, f"{folder}/{month}")
+        store_tables({name: catalog.raw(name + suffix if name in CLEANERS else name) for name in CHART_INPUTS}, store)
+        run_popularity_charts(store)
+        charted |= {(month, chart): store.read(chart) for chart in CHART_KEYS}
+    return charts.chart_movement(charts.chart_places(charted, CHART_KEYS, CHART_ITEMS), previous, current)
+
+
 def playlist_patterns_job(spark: SparkSession, root: str, store: TableStore | None = None,
                           min_support: float = patterns.MIN_SUPPORT,
                           min_confidence: float = patterns.MIN_CONFIDENCE,

@@ -25,21 +25,26 @@ def test_assembled_vector_order(inputs):
     assert all(len(values) == 1 for values in per_genre.values())
 
 
-def test_embedding_is_mean_of_token_vectors_and_repeatable(spark, inputs):
-    from pyspark.ml.feature import Word2Vec
-
+def test_embedding_is_mean_of_word_values_whatever_the_partitions(inputs):
     tokens = sim.genre_tokens(inputs.complete_features)
-    training = tokens.select("artist_id", "track_id", "tokens").orderBy("artist_id", "track_id")
-    model = Word2Vec(vectorSize=1, minCount=0, seed=42, inputCol="tokens", outputCol="v").fit(training)
-    words = {r.word: r.vector[0] for r in model.getVectors().collect()}
+    words = {r.word: r.value for r in sim.word_values(tokens.groupBy("tokens").count()).collect()}
     first = {(r.artist_id, r.track_id): r.genreVec[0] for r in sim.embed_genres(tokens).collect()}
-    again = {(r.artist_id, r.track_id): r.genreVec[0] for r in sim.embed_genres(tokens).collect()}
-    assert first == again
+    again = {(r.artist_id, r.track_id): r.genreVec[0] for r in sim.embed_genres(tokens.repartition(13)).collect()}
+    assert first == again and len(set(words.values())) > 1
     for r in tokens.collect():
         want = float(np.mean([words[t] for t in r.tokens])) if r.tokens else 0.0
         assert first[(r.artist_id, r.track_id)] == pytest.approx(want, abs=1e-6)
 
 
+def test_words_that_occur_together_get_near_values(spark):
+    lists = [(["a", "b", "c"], 5), (["b", "c", "a"], 5), (["x", "y", "z"], 5), (["z", "x"], 5), (["c", "x"], 1), ([], 3)]
+    value = {r.word: r.value for r in sim.word_values(spark.createDataFrame(lists, "tokens array<string>, count long"), steps=20).collect()}
+    near = max(abs(value["a"] - value["b"]), abs(value["y"] - value["z"]))
+    assert abs(value["a"] - value["y"]) > 3 * near
+    empty = spark.createDataFrame([], "tokens array<string>, count long")
+    assert sim.word_values(empty).count() == 0
+
+
 def test_scaled_distances_match_numpy(inputs):
     # (artist_id, track_id) is not unique, so rows are compared by position in one collect.
     rows = sim.scale_features(inputs.reduced).select("features", "scaledFeatures").collect()
