@@ -8,21 +8,33 @@ from pyspark.sql import functions as F
 from cadenza.llm.scratch import saved
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether each component is its smallest node with one edge from every other.
+
+    ``edges`` has each edge from its larger node ``a`` to its smaller one ``b``.
+    """
+    up = edges.where("a > b")
+    ends = up.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        up.select("b", F.lit(0), F.lit(1)))
+    # A node may have one way up or any number of ways down, not both.
+    loose = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1")
+    return loose.isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The component of every node of ``edges`` (a long, b long): (node, component).
 
     A component is named by its smallest node. Large-star and small-star steps alternate
-    (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) until nothing
-    changes, which takes a number of steps logarithmic in the longest path. Each step takes
-    minima, combined before the shuffle, and joins that adaptive execution can split, so a
-    node with very many neighbours is no task of its own. No edges give no rows; loops and
+    (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) until all
+    components are stars, which takes a number of steps logarithmic in the longest path. Each
+    step takes minima, combined before the shuffle, and joins that adaptive execution can
+    split, so a node with very many neighbours is no task of its own. No edges give no rows; loops and
     repeated edges change nothing, a loop's node appears.
     """
     edges = saved(edges.where("a is not null and b is not null").select(
         F.greatest("a", "b").cast("long").alias("a"), F.least("a", "b").cast("long").alias("b"),
     ).distinct(), "edges")
-    state = None
-    while True:
+    while not _all_stars(edges):
         # Large star: link every larger neighbour to the node's smallest neighbour or itself.
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
@@ -32,10 +44,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = linked.groupBy("a").agg(F.min("b").alias("m"))
         moved = linked.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b")
         edges = saved(moved.union(least.select("a", F.col("m").alias("b"))).distinct(), "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
     tree = edges.where("a > b")
     return tree.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
