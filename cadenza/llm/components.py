@@ -44,6 +44,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = linked.groupBy("a").agg(F.min("b").alias("m"))
         moved = linked.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b")
         edges = saved(moved.union(least.select("a", F.col("m").alias("b"))).distinct(), "edges")
-    tree = edges.where("a > b")
-    return tree.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-        edges.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
+    # A loop may have stayed at a node that has a smaller neighbour, which then names its component.
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        edges.select("b", "b")).groupBy("node").agg(F.min("component").alias("component"))

@@ -34,6 +34,11 @@ def test_components(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_loops_make_no_second_component(spark):
+    edges = spark.createDataFrame([(1, 1), (3, 1), (2, 2), (3, 2)], "a long, b long")
+    assert sorted(map(tuple, connected_components(edges).collect())) == [(1, 1), (2, 1), (3, 1)]
+
+
 def test_near_copies(documents, no_documents, texts):
     for words in (4, 5):
         sets = []
