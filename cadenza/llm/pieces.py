@@ -164,10 +164,13 @@ class PieceCodec:
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of some words in a row, and the number of pieces of each word."""
         words = words.to_pylist()
-        # No piece crosses into the next word and none loses a byte, so many words can go as
-        # one text; the pieces' lengths then tell the words apart.
+        # No piece crosses from a letter into the next blank and none loses a byte, so many words
+        # can go as one text; the pieces' lengths then tell the words apart. Only blanks after
+        # blanks and letters after letters could join, so such a word begins a new text.
         step = 30 if self.by_word and self.model.byte_fallback else 1
-        texts = ["".join(words[i:i + step]) for i in range(0, len(words), step)]
+        cuts = [i for i, word in enumerate(words)
+                if i % step == 0 or word[0] != " " or words[i - 1][-1] == " "]
+        texts = ["".join(words[a:b]) for a, b in zip(cuts, [*cuts[1:], len(words)])]
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         ids = np.fromiter(chain.from_iterable(found), np.int32)
         if step == 1:

@@ -5,6 +5,7 @@ import os
 from collections import Counter
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -101,6 +102,15 @@ def test_pieces_equal_the_reference_encoder(spark, documents, no_documents, text
     assert spark_rows(pieces.encode_documents(no_documents, content)) == []
 
 
+def test_blanks_at_the_end_keep_to_their_text(spark):
+    path = queries.tokenizer_file("piece_bpe_32k.model")
+    encoder = sentencepiece.SentencePieceProcessor(model_file=os.fspath(path))
+    own = ["ends with a blank ", "5 apples", "two  ", "東京 5", " ", "7"]
+    codec = pieces.PieceCodec(pieces.read_model(spark, path))
+    (ids, offsets), = codec.encode(pa.array(own))
+    assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == encoder.encode(own)
+
+
 def test_unigram_models():
     def message(fields):  # a model file with few pieces, made up for the test
         out = b""
@@ -117,8 +127,6 @@ def test_unigram_models():
     known = [("<unk>", 0.0, 2), ("▁", -3.0, 1), ("▁ab", -1.0, 1), ("a", -4.0, 1), ("b", -4.0, 1), ("ba", -2.0, 1)]
     model = message([(1, message([(1, p.encode()), (2, s), (3, k)])) for p, s, k in known]
                     + [(2, message([(3, 1)])), (3, message([(4, 1)]))])
-    import pyarrow as pa
-
     (ids, offsets), = pieces.PieceCodec(model).encode(pa.array(["ab  baba", "aab"]))
     encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
     assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == encoder.encode(["ab  baba", "aab"])
