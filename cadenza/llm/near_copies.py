@@ -33,7 +33,7 @@ BLOCK = 256
 COLUMNS = 1 << 14
 
 
-def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], words: int, count: int, band_rows: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0)
         for rows, values, offsets in text_shingles(batch.column(1), words):
@@ -42,8 +42,8 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Re
             marks = np.zeros((2, len(size)), np.uint64)
             np.add.at(marks[0], owner, mix(values))
             np.add.at(marks[1], owner, mix(values ^ np.uint64(0x5BD1E995)))
-            keys = bands(sketch(values, offsets, BANDS * BAND_ROWS), BAND_ROWS)
-            keys = pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel().view(np.int64)), BANDS)
+            keys = bands(sketch(values, offsets, count * band_rows), band_rows)
+            keys = pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel().view(np.int64)), count)
             yield pa.RecordBatch.from_arrays(
                 [ids.slice(rows.start, len(size)), pa.array(size.astype(np.int64)),
                  pa.array(marks[0].view(np.int64)), pa.array(marks[1].view(np.int64)),
@@ -102,7 +102,8 @@ def _shingles_of(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
         lambda batches: _sets(batches, words), "doc_id long, shingles array<long>"), "sets")
 
 
-def near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def near_copies(documents: DataFrame, words: int = 5, percent: int = 80, count: int = BANDS,
+                band_rows: int = BAND_ROWS) -> DataFrame:
     """Group documents whose word shingles have a Jaccard similarity of ``percent`` or more.
 
     ``documents`` has doc_id (unique long) and text; other columns are ignored. Returns one
@@ -110,11 +111,12 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
     links, its own included) and kept (doc_id = component_id). A text of fewer than
     ``words`` words is one shingle as a whole; null, empty and blank texts have none, link
     with nothing and are kept. A pair exactly at the threshold shares no band once in some
-    70,000 times; links over third documents make a lost component rarer still.
+    70,000 times; links over third documents make a lost component rarer still. Sketches have
+    ``count`` bands of ``band_rows`` values, which short texts can do with fewer of.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = saved(texts.mapInArrow(
-        lambda batches: _signatures(batches, words),
+        lambda batches: _signatures(batches, words, count, band_rows),
         "doc_id long, n_shingles long, mark_a long, mark_b long, keys array<long>"), "signatures")
 
     same = ["n_shingles", "mark_a", "mark_b"]

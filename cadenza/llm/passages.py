@@ -1,13 +1,13 @@
-"""Passages that documents share, by MinHash banding of paragraphs.
+"""Passages that documents share: repeated runs of words, and near copies of paragraphs.
 
-A pasted passage rarely starts and ends with a line. Paragraphs are therefore cut where the
-words say so: at a word pair whose hash is the lowest within ``REACH`` words on both sides.
-Wherever a passage stands, all its paragraphs but the outermost are the same. They have 7
-words or more and 13 on average.
+A pasted passage rarely starts and ends with a line, so every run of enough words that an
+earlier document holds counts, wherever it stands. Fingerprints find them (Schleimer et al.,
+"Winnowing", 2003): of the short runs within each such run the one with the lowest hash is
+taken, so equal runs share one for certain. Only around shared fingerprints are all runs
+compared, and the passage is known to its first and last word.
 
-Two paragraphs of unrelated texts hardly ever share a run of five words, so bands of a single
-minimum are selective enough and miss fewest: two bands find a pair of similarity 0.8 in 96 of
-100 cases, equal paragraphs always.
+Paragraphs and lines with small changes are found by MinHash banding and compared in full
+(:mod:`cadenza.llm.near_copies`), each distinct one once.
 """
 
 from __future__ import annotations
@@ -19,158 +19,194 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.llm.components import connected_components
+from cadenza.llm.near_copies import near_copies
 from cadenza.llm.scratch import saved
-from cadenza.llm.text import byte_slices, hash_words, mix, seeds, shingle_runs, word_bounds
+from cadenza.llm.text import byte_slices, hash_words, mix, shingle_runs, word_bounds
 
-REACH, BANDS = 6, 2
+#: Bands of paragraphs; a pair of similarity 0.8 shares none once in some 100,000 times.
+BANDS, BAND_ROWS = 16, 3
 MIN_WORDS = 16
 
 
-def paragraph_bounds(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index of each paragraph's first word (and the number of words at the end), and the
-    number of paragraphs of each text. ``first`` bounds the texts in ``words``."""
-    counts = np.diff(first)
-    text = np.repeat(np.arange(len(counts)), counts)
-    # Texts stand apart by REACH highest values, so that none has a say in another's cuts.
-    at = np.arange(len(words)) + (text + 1) * REACH
-    padded = np.full(len(words) + (len(counts) + 1) * REACH, 2**64 - 1, np.uint64)
-    following = np.append(words[1:], np.uint64(0))
-    last = np.append(text[1:] != text[:-1], True) if len(words) else np.zeros(0, bool)
-    padded[at] = np.where(last, np.uint64(2**64 - 1), mix(words + following * np.uint64(3)) >> np.uint64(1))
-    cut = np.ones(len(words), bool)
-    for step in range(1, REACH + 1):
-        cut &= (padded[at] <= padded[at - step]) & (padded[at] < padded[np.minimum(at + step, len(padded) - 1)])
-    # No short ends: they would be too short to compare.
-    place = np.arange(len(words)) - first[:-1][text]
-    cut &= (place >= REACH) & (counts[text] - place >= REACH)
-    cut[first[:-1][counts > 0]] = True
-    starts = np.flatnonzero(cut)
-    return np.append(starts, len(words)), np.bincount(text[starts], minlength=len(counts))
+def paragraph_bounds(data: np.ndarray, start: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the first word of each line and paragraph, and of the word after its last.
+
+    Blank lines part paragraphs. One that is a single line or a whole text of many lines is
+    not repeated beside its lines. ``start`` and ``first`` as in :func:`word_bounds`.
+    """
+    breaks = np.append(0, np.cumsum(data == 10))[start]
+    gap = np.diff(breaks, prepend=0)
+    heads = first[:-1][np.diff(first) > 0]
+    gap[heads] = 2
+    lines, blocks = np.flatnonzero(gap > 0), np.flatnonzero(gap > 1)
+    line_ends, block_ends = np.append(lines[1:], len(start)), np.append(blocks[1:], len(start))
+    many = np.searchsorted(lines, block_ends) - np.searchsorted(lines, blocks) > 1
+    many &= ~(np.isin(blocks, heads) & np.isin(block_ends, first))
+    return np.append(lines, blocks[many]), np.append(line_ends[:len(lines)], block_ends[:len(blocks)][many])
 
 
 def _paragraphs(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Each paragraph of at least ``words`` words: its band minima and a digest."""
-    keys = seeds(BANDS, 53)
+    """Each line and paragraph of at least ``words`` words, with a digest of its words."""
     for batch in batches:
         for rows, data, offsets in byte_slices(batch.column(1)):
             start, end, first = word_bounds(data, offsets)
             if not len(start):
                 continue
-            hashed = hash_words(data, start, end)
-            bounds, per_text = paragraph_bounds(hashed, first)
-            runs, owner = shingle_runs(hashed, bounds, words)
-            heads = np.searchsorted(owner, np.arange(len(bounds) - 1))
-            minima = np.stack([mix(np.minimum.reduceat(mix(runs ^ k), heads) + k) for k in keys], axis=1)
-            text = np.repeat(np.arange(len(per_text)), per_text)
-            part = np.arange(len(text)) - (np.cumsum(per_text) - per_text)[text]
-            size = np.diff(bounds)
-            long = size >= words
-            ids = batch.column(0).slice(rows.start, len(per_text)).take(pa.array(text[long]))
+            lo, hi = paragraph_bounds(data, start, first)
+            long = hi - lo >= words
+            lo, hi = lo[long], hi[long]
+            # A digest sums the words' hashes, each mixed with its place.
+            size = hi - lo
+            place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            hashed = hash_words(data, start, end)[np.repeat(lo, size) + place]
+            total = np.append(np.uint64(0), np.cumsum(mix(hashed + mix(place.astype(np.uint64))), dtype=np.uint64))
+            ends = np.append(0, np.cumsum(size))
+            digest = mix(total[ends[1:]] - total[ends[:-1]])
+            text, raw = np.searchsorted(first, lo, "right") - 1, data.tobytes()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(rows.start, len(offsets) - 1).take(pa.array(text)),
+                 pa.array((lo - first[text]).astype(np.int32)), pa.array(size.astype(np.int32)),
+                 pa.array(digest.view(np.int64)),
+                 pa.array([raw[a:b] for a, b in zip(start[lo], end[hi - 1])], pa.binary()).cast(pa.string())],
+                ["doc_id", "start", "n_words", "digest", "text"])
+
+
+def fingerprints(words: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the short runs within every run of ``length`` words the one of lowest hash: its hash,
+    its text and its place in the text. ``first`` bounds the texts in ``words``."""
+    short = (length + 1) // 2
+    reach = length - short + 1
+    runs, text = shingle_runs(words, first, short)
+    heads = np.searchsorted(text, np.arange(len(first) - 1))
+    n = max(len(runs) - reach + 1, 0)
+    whole = text[:n] == text[len(runs) - n:]
+    least = runs[:n].copy()
+    for step in range(1, reach):
+        np.minimum(least, runs[step:step + n], out=least)
+    taken = np.zeros(len(runs), bool)
+    for step in range(reach):
+        taken[step:step + n] |= whole & (runs[step:step + n] == least)
+    at = np.flatnonzero(taken)
+    return runs[at], text[at], at - heads[text[at]]
+
+
+def _fingerprints(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, data, offsets in byte_slices(batch.column(1)):
+            start, end, first = word_bounds(data, offsets)
+            keys, text, _ = fingerprints(hash_words(data, start, end), first, length)
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(part[long].astype(np.int32)), pa.array(size[long].astype(np.int32)),
-                 pa.array(np.add.reduceat(mix(runs), heads)[long].view(np.int64)),
-                 pa.FixedSizeListArray.from_arrays(pa.array(minima[long].ravel().view(np.int64)), BANDS)
-                 .cast(pa.list_(pa.int64()))],
-                ["doc_id", "part", "n_words", "digest", "keys"])
+                [batch.column(0).slice(rows.start, len(offsets) - 1).take(pa.array(text)), pa.array(keys.view(np.int64))],
+                ["doc_id", "key"])
 
 
-def _chosen_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """The shingles of the paragraphs that a text's ``parts`` column names."""
+def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """All runs of ``length`` words that hold one of the fingerprints in the column ``keys``."""
+    short = (length + 1) // 2
     for batch in batches:
-        for rows, data, offsets in byte_slices(batch.column(0)):
+        for rows, data, offsets in byte_slices(batch.column(1)):
             start, end, first = word_bounds(data, offsets)
             hashed = hash_words(data, start, end)
-            bounds, per_text = paragraph_bounds(hashed, first)
-            runs, owner = shingle_runs(hashed, bounds, words)
-            before = np.cumsum(per_text) - per_text
-            parts = batch.column(1).slice(rows.start, len(per_text)).to_pylist()
-            wanted = np.array(sorted({before[i] + p for i, chosen in enumerate(parts) for p in chosen}), np.int64)
-            lo, hi = np.searchsorted(owner, wanted), np.searchsorted(owner, wanted, "right")
-            sets = [np.unique(runs[a:b]) for a, b in zip(lo, hi)]
-            digests = [int(mix(runs[a:b]).sum(dtype=np.uint64).view(np.int64)) for a, b in zip(lo, hi)]
+            keys, text, at = fingerprints(hashed, first, length)
+            # A fingerprint that is shared is so for every text that holds it.
+            shared = batch.column(2).slice(rows.start, len(offsets) - 1).flatten().to_numpy().view(np.uint64)
+            some = np.isin(keys, shared)
+            text, at = text[some], at[some]
+            runs, owner = shingle_runs(hashed, first, length)
+            heads = np.searchsorted(owner, np.arange(len(first)))
+            wanted = np.zeros(len(runs), bool)
+            for back in range(length - short + 1):
+                place = heads[text] + at - back
+                wanted[place[(at >= back) & (place < heads[text + 1])]] = True
+            place = np.flatnonzero(wanted)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(digests, pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                ["digest", "shingles"])
+                [batch.column(0).slice(rows.start, len(offsets) - 1).take(pa.array(owner[place])),
+                 pa.array((place - heads[owner[place]]).astype(np.int32)), pa.array(runs[place].view(np.int64))],
+                ["doc_id", "start", "run"])
+
+
+def _held_twice(rows: DataFrame, key: str) -> DataFrame:
+    """The first document of each ``key`` that more than one document holds."""
+    # Written first, so that a join with it can split a key of very many documents.
+    return saved(rows.groupBy(key).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+                 .where("last > first_doc_id").drop("last"), "keepers")
+
+
+def _repeated_runs(texts: DataFrame, length: int) -> DataFrame:
+    marks = texts.mapInArrow(lambda batches: _fingerprints(batches, length), "doc_id long, key long")
+    keys = marks.join(_held_twice(marks, "key").select("key"), "key").groupBy("doc_id").agg(
+        F.collect_set("key").alias("keys"))
+    runs = saved(texts.join(keys, "doc_id").select("doc_id", "text", "keys").mapInArrow(
+        lambda batches: _runs(batches, length), "doc_id long, start int, run long"), "runs")
+    return runs.join(_held_twice(runs, "run"), "run").where("doc_id != first_doc_id").select(
+        "doc_id", "start", F.lit(length).alias("n_words"), "first_doc_id")
+
+
+def _repeated_paragraphs(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    found = saved(texts.mapInArrow(lambda batches: _paragraphs(batches, words),
+                                   "doc_id long, start int, n_words int, digest long, text string"), "paragraphs")
+    distinct = saved(found.select(F.col("digest").alias("doc_id"), "text").dropDuplicates(["doc_id"]), "distinct")
+    alike = saved(near_copies(distinct, words, percent, BANDS, BAND_ROWS).where("not kept").select(
+        F.col("doc_id").alias("digest"), "component_id"), "alike")
+    placed = found.drop("text").join(alike, "digest", "left").withColumn(
+        "component", F.coalesce("component_id", "digest"))
+    return placed.join(_held_twice(placed, "component"), "component").where("doc_id != first_doc_id").select(
+        "doc_id", "start", "n_words", "first_doc_id")
 
 
 def repeated_passages(documents: DataFrame, words: int = 5, percent: int = 80,
                       min_words: int = MIN_WORDS) -> DataFrame:
-    """Paragraphs that an earlier document (smaller doc_id) holds too, or nearly so.
-
-    ``documents`` has doc_id (unique long) and text; other columns are ignored. Paragraphs
-    whose ``words``-word shingles have a Jaccard similarity of ``percent`` or more are
-    linked; of each component of links, the first document keeps its paragraphs. Repeats
-    that stand in a row count together and need ``min_words`` words, so that set phrases
-    stay. Returns one row per repeated paragraph: doc_id, part (the paragraph's place in
-    the text, from 0), n_words, first_doc_id (the document that keeps it). Null, empty and
-    short texts give no rows.
+    """Passages that an earlier document (smaller doc_id) holds too, or nearly so.
+
+    ``documents`` has doc_id (unique long) and text; other columns are ignored. Every run of
+    ``min_words`` words that an earlier document holds is repeated. So are lines and
+    paragraphs of ``words`` words or more whose ``words``-word shingles have a Jaccard
+    similarity of ``percent`` or more: they are linked, and of each component of links the
+    first document keeps its own. Repeats that overlap or stand in a row make one passage,
+    which needs ``min_words`` words, so that set phrases stay. Returns one row per passage:
+    doc_id, start (the place of its first word in the text, from 0), n_words, first_doc_id
+    (the first document that keeps any of it). Null, empty and short texts give no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = texts.mapInArrow(lambda batches: _paragraphs(batches, words),
-                             "doc_id long, part int, n_words int, digest long, keys array<long>")
-    banded = found.select("doc_id", "part", "n_words", "digest", F.explode("keys").alias("key"))
-    shared = banded.groupBy("key").agg(F.min(F.struct("doc_id", "part", "digest")).alias("first"),
-                                       F.max("doc_id").alias("last")).where("last > first.doc_id")
-    shared = shared.select("key", F.col("first.doc_id").alias("first_doc_id"), F.col("first.part").alias("first_part"),
-                           F.col("first.digest").alias("first_digest"))
-    met = saved(banded.join(shared, "key").drop("key").distinct(), "paragraphs")
-
-    pairs = saved(met.where("digest != first_digest").groupBy("digest", "first_digest").agg(
-        F.min(F.struct("doc_id", "part")).alias("one"),
-        F.min(F.struct(F.col("first_doc_id").alias("doc_id"), F.col("first_part").alias("part"))).alias("other")), "pairs")
-    needed = pairs.select("one.*").union(pairs.select("other.*")).groupBy("doc_id").agg(
-        F.collect_set("part").alias("parts"))
-    sets = saved(texts.join(needed, "doc_id").select("text", "parts").mapInArrow(
-        lambda batches: _chosen_sets(batches, words), "digest long, shingles array<long>")
-        .dropDuplicates(["digest"]), "sets")
-    both = F.size(F.array_intersect("x", "y"))
-    links = (pairs.select("digest", "first_digest").join(sets.withColumnRenamed("shingles", "x"), "digest")
-             .join(sets.select(F.col("digest").alias("first_digest"), F.col("shingles").alias("y")), "first_digest")
-             .where(100 * both >= percent * (F.size("x") + F.size("y") - both))
-             .select(F.col("digest").alias("a"), F.col("first_digest").alias("b")))
-
-    components = connected_components(links).withColumnRenamed("node", "digest")
-    placed = (met.select("doc_id", "part", "n_words", "digest").distinct().join(components, "digest", "left")
-              .withColumn("component", F.coalesce("component", "digest")))
-    # Written first, so that the join below can split a component of very many documents.
-    keepers = saved(placed.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-                    .where("last > first_doc_id").drop("last"), "keepers")
-    repeats = placed.join(keepers, "component").where("doc_id != first_doc_id")
-    in_text = Window.partitionBy("doc_id")
-    return (repeats.withColumn("run", F.col("part") - F.row_number().over(in_text.orderBy("part")))
-            .withColumn("run_words", F.sum("n_words").over(Window.partitionBy("doc_id", "run")))
-            .where(F.col("run_words") >= min_words).select("doc_id", "part", "n_words", "first_doc_id"))
+    spans = _repeated_runs(texts, min_words).union(_repeated_paragraphs(texts, words, percent))
+    in_text = Window.partitionBy("doc_id").orderBy("start", "n_words")
+    before = F.max(F.col("start") + F.col("n_words")).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("apart", (F.col("start") > F.coalesce(before, F.lit(-1))).cast("int"))
+    return (spans.withColumn("passage", F.sum("apart").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("doc_id", "passage").agg(
+                F.min("start").alias("start"),
+                (F.max(F.col("start") + F.col("n_words")) - F.min("start")).alias("n_words"),
+                F.min("first_doc_id").alias("first_doc_id"))
+            .where(F.col("n_words") >= min_words).drop("passage"))
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, out = batch.column("text"), []
-        parts = batch.column("parts").to_pylist()
+        passages = batch.column("passages").to_pylist()
         for rows, data, offsets in byte_slices(texts):
-            start, end, first = word_bounds(data, offsets)
-            bounds, per_text = paragraph_bounds(hash_words(data, start, end), first)
-            before = np.cumsum(per_text) - per_text
-            for i in range(len(per_text)):
-                gone, kept, at = parts[rows.start + i], [], offsets[i]
-                for part in sorted(gone or ()):
-                    head = before[i] + part
-                    kept.append(data[at:start[bounds[head]]].tobytes())
-                    # Up to the next paragraph's first word, or the end of the text.
-                    last = part + 1 == per_text[i]
-                    at = offsets[i + 1] if last else start[bounds[head + 1]]
+            start, _, first = word_bounds(data, offsets)
+            for i in range(len(offsets) - 1):
+                kept, at = [], offsets[i]
+                for passage in sorted(passages[rows.start + i] or (), key=lambda p: p["start"]):
+                    head = first[i] + passage["start"]
+                    kept.append(data[at:start[head]].tobytes())
+                    # Up to the next word, or the end of the text.
+                    after = head + passage["n_words"]
+                    at = offsets[i + 1] if after == first[i + 1] else start[after]
                 out.append(b"".join([*kept, data[at:offsets[i + 1]].tobytes()]).decode())
         keep = pa.array(out, texts.type)
         keep = pa.compute.if_else(texts.is_null(), texts, keep)
-        names = [n for n in batch.schema.names if n != "parts"]
+        names = [n for n in batch.schema.names if n != "passages"]
         yield pa.RecordBatch.from_arrays([keep if n == "text" else batch.column(n) for n in names], names)
 
 
 def without_passages(documents: DataFrame, repeats: DataFrame) -> DataFrame:
-    """``documents`` with the paragraphs that :func:`repeated_passages` found cut out.
+    """``documents`` with the passages that :func:`repeated_passages` found cut out.
 
     All columns stay, and every document stays, with an empty text if all of it repeats.
     """
-    parts = repeats.groupBy(F.col("doc_id").alias("_repeat_id")).agg(F.collect_set("part").alias("parts"))
-    joined = documents.join(parts, F.col("doc_id") == F.col("_repeat_id"), "left").drop("_repeat_id")
+    passages = repeats.groupBy(F.col("doc_id").alias("_repeat_id")).agg(
+        F.collect_list(F.struct("start", "n_words")).alias("passages"))
+    joined = documents.join(passages, F.col("doc_id") == F.col("_repeat_id"), "left").drop("_repeat_id")
     return joined.mapInArrow(_without, documents.schema)

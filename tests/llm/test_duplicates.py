@@ -4,7 +4,7 @@ import hashlib
 import re
 
 import numpy as np
-from corpus_rows import documents, no_documents, texts
+from corpus_rows import documents, no_documents, prose, texts
 
 from cadenza.llm import repeats
 from cadenza.llm.components import connected_components
@@ -86,6 +86,17 @@ def test_shared_passages(documents, no_documents, texts):
     assert repeated_passages(no_documents).count() == 0
 
 
+def test_paragraphs_and_pasted_passages_go_whole(spark):
+    line, short, pasted = prose(20, 60), prose(21, 20), prose(22, 40)
+    near = " ".join("other" if i == 30 else w for i, w in enumerate(line.split(" ")))
+    rows = [prose(23, 30) + "\n" + line + "\n" + prose(24, 30), prose(25, 30) + "\n" + near + "\n" + prose(26, 30),
+            prose(27, 30) + "\n" + short + "\n" + prose(28, 30), prose(29, 30) + "\n" + short + "\n" + prose(30, 30),
+            prose(31, 30) + " " + pasted + " " + prose(32, 30), prose(33, 25) + " " + pasted + " " + prose(34, 30)]
+    found = repeated_passages(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    assert sorted((r.doc_id, r.start, r.n_words, r.first_doc_id) for r in found.collect()) == [
+        (1, 30, 60, 0), (3, 30, 20, 2), (5, 25, 40, 4)]
+
+
 def vectors(spark):
     rng = np.random.default_rng(0)
     centres = rng.standard_normal((12, 16))
