@@ -97,6 +97,18 @@ def test_paragraphs_and_pasted_passages_go_whole(spark):
         (1, 30, 60, 0), (3, 30, 20, 2), (5, 25, 40, 4)]
 
 
+def test_a_common_phrase_hides_no_near_copies(spark):
+    phrase = prose(40, 5)
+    later = [prose(41 + i, 60).split(" ") for i in range(12)]
+    rows = [phrase + " " + prose(60, 55)]
+    for words in later:
+        rows += [" ".join([phrase, *words]), " ".join([phrase, *("other" if i % 15 == 14 and i < 30 else w for i, w in enumerate(words))])]
+    found = repeated_passages(spark.createDataFrame(
+        [(i, prose(100 + i, 20) + "\n" + t) for i, t in enumerate(rows)], "doc_id long, text string"), percent=70)
+    assert {(r.doc_id, r.start, r.n_words, r.first_doc_id) for r in found.collect()} == {
+        (i, 20, 65, i - 1) for i in range(2, len(rows), 2)}
+
+
 def vectors(spark):
     rng = np.random.default_rng(0)
     centres = rng.standard_normal((12, 16))
