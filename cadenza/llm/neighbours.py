@@ -67,7 +67,8 @@ class _Shard:
         gap = (np.maximum(np.maximum(self.low - point, point - self.high), 0) ** 2).sum(1)
         order, step = np.argsort(gap, kind="stable"), 1
         ids, best = np.empty(0, np.int64), np.empty(0)
-        while len(order) and not (len(best) == k and gap[order[0]] > bound * (2 - 2 * best[-1])):
+        # Rounding may put an equal vector's cosine above 1; all leaves at its distance are still read.
+        while len(order) and not (len(best) == k and gap[order[0]] > bound * max(2 - 2 * best[-1], 1e-12)):
             rows = np.concatenate([self.leaves[i] for i in order[:step]])
             rows = rows[self.ids[rows] != own]
             # Row by row, so that equal vectors get equal scores.

@@ -10,7 +10,7 @@ from cadenza.llm import repeats
 from cadenza.llm.components import connected_components
 from cadenza.llm.near_copies import near_copies
 from cadenza.llm.near_vectors import near_vectors
-from cadenza.llm.neighbours import nearest_vectors
+from cadenza.llm.neighbours import DIRECTIONS, MISS, _Shard, chi_square_bound, nearest_vectors
 from cadenza.llm.passages import repeated_passages, without_passages
 
 
@@ -153,3 +153,14 @@ def test_nearest_vectors(spark):
         found, hits = found + len(best), hits + len(best & {r.vec_id for r in own})
     assert hits >= 0.9 * found
     assert nearest_vectors(table.where("false"), table, 5).count() == 0
+
+
+def test_equal_vectors_rank_by_id():
+    rng = np.random.default_rng(2)
+    bound = chi_square_bound(1 - MISS, DIRECTIONS)
+    for _ in range(20):
+        vector = rng.standard_normal(16)
+        vector /= np.linalg.norm(vector)
+        ids = rng.permutation(1000)
+        found, _ = _Shard(ids, np.tile(vector, (1000, 1))).nearest(-1, vector, 5, bound)
+        assert found.tolist() == [0, 1, 2, 3, 4]
