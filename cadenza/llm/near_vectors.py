@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -92,24 +93,8 @@ def _compare(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.Re
                                              ["vec_id", "n", "root"])
 
 
-def near_vectors(embeddings: DataFrame, cosine: float = 0.93, recall: float = 0.9999) -> DataFrame:
-    """Link vectors of one label whose cosine is at least ``cosine``; group them by links.
-
-    ``embeddings`` has vec_id (unique long), embedding (array of numbers, of one length) and
-    label; other columns are ignored. The number of passes follows from ``recall``, the
-    chance that a pair exactly at the threshold is compared; closer pairs are missed more
-    rarely still. The number of hashes in a key grows with the logarithm of the number of
-    rows, and the passes with it, at the same recall. Returns one row per vector: vec_id,
-    n_links (vectors linked directly), component_id (smallest vec_id reachable, its own
-    included), kept (vec_id = component_id). Null, zero and non-finite vectors, vectors shorter
-    than the longest and those without a label link with nothing.
-    """
-    ids = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"))
-    rows = usable_vectors(embeddings).where("label is not null").select(
-        F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.col("label").cast("string").alias("label"))
-    total, dims = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    dims = max(dims or 1, 1)
-    rows = rows.where(F.size("embedding") == dims)
+def _links(rows: DataFrame, total: int, dims: int, cosine: float, recall: float) -> DataFrame:
+    """Links between ``total`` vectors of ``dims`` numbers: (vec_id, n, root) as :func:`_compare` gives them."""
     hashes = max(1, math.ceil(math.log(max(total, 2) / STRETCH, 2 * dims))) if total > STRETCH else 1
     passes = math.ceil(math.log(1 - recall) / math.log(1 - same_hash_share(cosine, dims) ** hashes + 1e-12))
     hashed = saved(rows.mapInArrow(lambda batches: _hashed(batches, dims, passes, hashes),
@@ -125,8 +110,28 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.93, recall: float = 0.
         F.xxhash64("turn", "label", "key", F.least("own", "other"), F.greatest("own", "other")).alias("pair"),
         "turn", (F.col("own") != F.col("other")).cast("int").alias("two"),
         (F.col("own") > F.col("other")).cast("int").alias("side"), "vec_id", "keys", "unit")
-    met = saved(placed.repartition("pair").sortWithinPartitions("pair", "vec_id").mapInArrow(
+    return saved(placed.repartition("pair").sortWithinPartitions("pair", "vec_id").mapInArrow(
         lambda batches: _compare(batches, cosine), "vec_id long, n long, root long"), "links")
+
+
+def near_vectors(embeddings: DataFrame, cosine: float = 0.93, recall: float = 0.9999) -> DataFrame:
+    """Link vectors of one label whose cosine is at least ``cosine``; group them by links.
+
+    ``embeddings`` has vec_id (unique long), embedding (array of numbers) and label; other
+    columns are ignored. Only vectors of one length are compared with each other. The number
+    of passes follows from ``recall``, the chance that a pair exactly at the threshold is compared; closer pairs are missed more
+    rarely still. The number of hashes in a key grows with the logarithm of the number of
+    rows, and the passes with it, at the same recall. Returns one row per vector: vec_id,
+    n_links (vectors linked directly), component_id (smallest vec_id reachable, its own
+    included), kept (vec_id = component_id). Null, zero and non-finite vectors and those
+    without a label link with nothing.
+    """
+    ids = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"))
+    rows = usable_vectors(embeddings).where("label is not null").select(
+        F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.col("label").cast("string").alias("label"))
+    sizes = rows.groupBy(F.size("embedding").alias("dims")).count().where("count > 1").collect() or [(1, 0)]
+    met = reduce(DataFrame.union, [_links(rows.where(F.size("embedding") == dims), total, dims, cosine, recall)
+                                   for dims, total in sorted(sizes)])
     counts = met.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
     components = connected_components(met.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     return (ids.join(counts, "vec_id", "left").join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left")

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -103,27 +104,34 @@ def _answers(batches: Iterator[pa.RecordBatch], k: int, bound: float) -> Iterato
                 ["query_id", "vec_id", "score"])
 
 
+def _found(rows: DataFrame, asked: DataFrame, total: int, k: int, bound: float) -> DataFrame:
+    """Each shard's nearest of ``total`` vectors to each of ``asked``, all of one length."""
+    shards = max(1, math.ceil(total / SHARD_ROWS))
+    dealt = rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asks"),
+                        "vec_id", "embedding")
+    dealt = dealt.union(asked.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True),
+                                     "vec_id", "embedding"))
+    return dealt.repartition(shards, "shard").sortWithinPartitions("shard", "asks").mapInArrow(
+        lambda batches: _answers(batches, k, bound), "query_id long, vec_id long, score double")
+
+
 def nearest_vectors(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` rows of ``embeddings`` nearest to each of ``queries`` by cosine.
 
-    Both have vec_id (unique long) and embedding (array of numbers, of one length); other
-    columns are ignored. A query's own vec_id is no neighbour of it. Returns query_id, rank
+    Both have vec_id (unique long) and embedding (array of numbers); other columns are
+    ignored. Only vectors of one length are compared with each other. A query's own
+    vec_id is no neighbour of it. Returns query_id, rank
     (from 1, nearest first, ties to the smaller vec_id), vec_id and score (the cosine). All
-    others are returned where there are fewer than ``k``. Null, zero and non-finite vectors,
-    and vectors shorter than the longest, take no part.
+    others are returned where there are fewer than ``k``. Null, zero and non-finite vectors
+    take no part.
     """
     columns = [F.col("vec_id").cast("long").alias("vec_id"), "embedding"]
     rows, asked = usable_vectors(embeddings).select(*columns), usable_vectors(queries).select(*columns)
-    total, dims = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    shards = max(1, math.ceil(total / SHARD_ROWS))
-    fits = F.size("embedding") == (dims or 0)
-    dealt = rows.where(fits).select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"),
-                                    F.lit(False).alias("asks"), *columns)
-    dealt = dealt.union(asked.where(fits).select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
-                                                 F.lit(True), *columns))
+    sizes = rows.groupBy(F.size("embedding").alias("dims")).count().collect() or [(0, 0)]
     bound = chi_square_bound(1 - MISS, DIRECTIONS)
-    found = dealt.repartition(shards, "shard").sortWithinPartitions("shard", "asks").mapInArrow(
-        lambda batches: _answers(batches, k, bound), "query_id long, vec_id long, score double")
+    found = reduce(DataFrame.union, [
+        _found(*(x.where(F.size("embedding") == dims) for x in (rows, asked)), total, k, bound)
+        for dims, total in sorted(sizes)])
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

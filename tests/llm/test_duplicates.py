@@ -164,3 +164,10 @@ def test_equal_vectors_rank_by_id():
         ids = rng.permutation(1000)
         found, _ = _Shard(ids, np.tile(vector, (1000, 1))).nearest(-1, vector, 5, bound)
         assert found.tolist() == [0, 1, 2, 3, 4]
+
+
+def test_a_longer_vector_leaves_the_others_their_neighbours(spark):
+    rows = [(1, [1.0, 0.0], 0), (2, [1.0, 0.1], 0), (3, [1.0, 0.0, 0.0], 0), (4, [1.0, 0.1, 0.0], 0), (5, [1.0] * 4, 0)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    assert {r.vec_id: r.component_id for r in near_vectors(table).collect()} == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5}
+    assert {(r.query_id, r.vec_id) for r in nearest_vectors(table, table).collect()} == {(1, 2), (2, 1), (3, 4), (4, 3)}
