@@ -1,11 +1,10 @@
-"""Near-duplicate embeddings by sorted projection passes.
+"""Near-duplicate embeddings by passes of random hashes.
 
 Each pass gives every vector a few random hashes: turned by a random rotation, a vector's
 largest coordinate and its sign (cross-polytope hashing, Andoni et al., 2015). Vectors are
-ordered by label and by the concatenated hashes; vectors that stand together with equal
-hashes are neighbours and compared. Long stretches of neighbours are cut into windows of
-bounded size, and each window is compared with itself and with those after it, so no
-neighbour is out of reach and no task holds a whole stretch. Verified pairs of all passes
+grouped by label and by the concatenated hashes; those of one group are compared. Large
+groups are cut into windows of bounded size, and each window is compared with itself and
+with every other one, so no vector is out of reach and no task holds a whole group. Verified pairs of all passes
 unite; a pair that an earlier pass has compared is left out of later counts.
 """
 
@@ -100,7 +99,7 @@ def _links(rows: DataFrame, total: int, dims: int, cosine: float, recall: float)
     hashed = saved(rows.mapInArrow(lambda batches: _hashed(batches, dims, passes, hashes),
                                    "vec_id long, keys array<long>, unit array<double>, label string"), "hashed")
     linked = hashed.select("*", F.posexplode("keys").alias("turn", "key"))
-    # Stretches of equal hashes in the order of a pass, and the windows they fall into.
+    # Groups of equal hashes in a pass, and the windows they fall into.
     stretches = linked.groupBy("turn", "label", "key").count().where("count > 1").withColumn(
         "windows", F.ceil(F.col("count") / WINDOW).cast("int"))
     window = F.pmod(F.xxhash64("vec_id"), F.col("windows")).cast("int")
