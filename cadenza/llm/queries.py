@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import lengths, mixing, near_copies, near_vectors, neighbours, passages, pieces, quality, repeats
+from cadenza.llm import alignment, lengths, mixing, near_copies, near_vectors, neighbours, passages, pieces, quality, repeats
+from cadenza.llm.scratch import saved
 
 HELD_OUT_FOLDS, HELD_OUT = 4, 2
 GOOD_FROM = 0.7
@@ -82,3 +83,13 @@ def piece_ids(spark: SparkSession, root: str, model: str | None = None) -> DataF
     """The SentencePiece ids of every text, and whether they give the text back."""
     content = pieces.read_model(spark, model or tokenizer_file("piece_bpe_32k.model"))
     return pieces.encode_documents(_table(spark, root, "documents"), content)
+
+
+def token_alignment(spark: SparkSession, root: str, byte_level: str | None = None, model: str | None = None) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut every text alike, and how usual their links are."""
+    files = (byte_level or tokenizer_file("byte_bpe_50k.json"), model or tokenizer_file("piece_bpe_32k.model"))
+    aligned = alignment.align_tokens(_table(spark, root, "documents"), *(pieces.read_model(spark, f) for f in files))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    scored = alignment.score_links(saved(aligned.select(
+        "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", digest.alias("groups_sha256"), "links"), "links"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
