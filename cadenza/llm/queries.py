@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import alignment, lengths, mixing, near_copies, near_vectors, neighbours, passages, pieces, quality, repeats
+from cadenza.llm import alignment, lengths, mixing, near_copies, near_vectors, neighbours, passages, pieces, quality, repeats, warc
 from cadenza.llm.scratch import saved
+from cadenza.sources.store import new_run_folder
 
 HELD_OUT_FOLDS, HELD_OUT = 4, 2
 GOOD_FROM = 0.7
@@ -93,3 +94,12 @@ def token_alignment(spark: SparkSession, root: str, byte_level: str | None = Non
     scored = alignment.score_links(saved(aligned.select(
         "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", digest.alias("groups_sha256"), "links"), "links"))
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def archived_pages(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write all pages to web archives, and report what the archives hold of each."""
+    folder = folder or new_run_folder(spark, "archives")
+    pages = _table(spark, root, "pages")
+    warc.write_archives(pages, folder)
+    return warc.read_archives(spark, folder).where("record_type in ('response', 'revisit') or not intact").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "intact")
