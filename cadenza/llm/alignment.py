@@ -23,7 +23,8 @@ from cadenza.llm.text import byte_slices
 
 MARK = "▁"
 #: Text handled at once, and text of the words that a worker remembers, in bytes.
-SLICE_BYTES, KNOWN_BYTES = 2 << 20, 4 << 20
+SLICE_BYTES, KNOWN_BYTES = 1 << 20, 2 << 20
+SLICE_ROWS = 1000
 #: Character spans of longer words are not asked for: they take a hundred bytes for each token.
 SPAN_CHARS = 1 << 16
 
@@ -181,12 +182,14 @@ def _aligner(byte_level: bytes, pieces: bytes) -> Aligner:
 def _aligned(batches: Iterator[pa.RecordBatch], files) -> Iterator[pa.RecordBatch]:
     aligner = _aligner(*files.value)
     for batch in batches:
-        for rows, totals, groups, links, offsets in aligner.texts(batch.column("text")):
-            pairs = pa.StructArray.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["first", "second"])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id")[rows], *(pa.array(totals[:, i]) for i in range(3)), pa.array(groups, pa.string()),
-                 pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pairs)],
-                ["doc_id", "n_first", "n_second", "n_groups", "groups", "links"])
+        for at in range(0, batch.num_rows, SLICE_ROWS):
+            part = batch.slice(at, SLICE_ROWS)
+            for rows, totals, groups, links, offsets in aligner.texts(part.column("text")):
+                pairs = pa.StructArray.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["first", "second"])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id")[rows], *(pa.array(totals[:, i]) for i in range(3)), pa.array(groups, pa.string()),
+                     pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pairs)],
+                    ["doc_id", "n_first", "n_second", "n_groups", "groups", "links"])
 
 
 def align_tokens(documents: DataFrame, byte_level: bytes, pieces: bytes) -> DataFrame:

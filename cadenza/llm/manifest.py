@@ -137,7 +137,7 @@ def build_manifest(rows: DataFrame) -> Manifest:
     A source's leaves are in the order of doc_id, then leaf, nulls first; sources in the order of
     their bytes, a null one first. Equal rows are a leaf each. No task sees more than a block, however large a source.
     """
-    placed = ranked(rows, [F.col("source").asc_nulls_first(), F.col("doc_id").asc_nulls_first(), F.col("leaf")], "_place")
+    placed = ranked(saved(rows, "manifest"), [F.col("source").asc_nulls_first(), F.col("doc_id").asc_nulls_first(), F.col("leaf")], "_place")
     # A tree is named by the place of its first leaf.
     trees = saved(placed.groupBy(F.col("source").alias("_source")).agg(
         F.min("_place").cast("long").alias("tree"), F.count("*").alias("size")), "manifest")
