@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,12 +15,28 @@ from pyspark.sql import functions as F
 #: Where byte-level vocabularies cut a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space that :data:`PATTERN` would take whole, and fail on by its length.
+LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0  -     　]{1000,}")
+
+
+def encoded_length(encoder: tiktoken.Encoding, text: str) -> int:
+    """The number of tokens of a text, however long its runs of white space.
+
+    Such a run is one piece, but for its last character where a word follows, which goes on with that.
+    """
+    total = start = 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        total += len(encoder.encode_ordinary(text[start:run.start()])) + len(encoder._encode_single_piece(text[run.start():end]))
+        start = end
+    return total + len(encoder.encode_ordinary(text[start:]))
+
 
 def _counted(batches: Iterator[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch]:
     vocabulary = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.value.splitlines()) if token}
     encoder = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=vocabulary, special_tokens={})
     for batch in batches:
-        sizes = [len(encoder.encode_ordinary(text.as_py() or "")) for text in batch.column(0)]
+        sizes = [encoded_length(encoder, text.as_py() or "") for text in batch.column(0)]
         # Most texts of a batch share their length with another one or will with one elsewhere.
         lengths, counts = np.unique(np.array(sizes, np.int64), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(lengths), pa.array(counts)], ["length", "documents"])

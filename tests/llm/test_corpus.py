@@ -92,6 +92,20 @@ def test_token_totals(spark, documents, no_documents, texts):
     assert lengths.totals_by_limit(lengths.length_histogram(no_documents, content)).count() == 0
 
 
+def test_token_counts_of_very_long_runs():
+    from tokenizers import Tokenizer
+
+    with open(queries.tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as f:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
+    encoder = tiktoken.Encoding("test", pat_str=lengths.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    other = Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json"))  # the same vocabulary
+    for text in ("a" + " " * 3000 + "b", "a" + "\n" * 3001 + "b", " \n" * 2000, " " * 2000 + "\t5 " + "　" * 1500 + " x", "\x1c" * 3000 + " a"):
+        assert lengths.encoded_length(encoder, text) == len(other.encode(text, add_special_tokens=False).ids)
+    assert lengths.encoded_length(encoder, " " * 5_000_000) == 5_000_000
+    assert lengths.encoded_length(encoder, "\n" * 5_000_000) == 2_500_000
+    assert lengths.encoded_length(encoder, "a" * 5_000_000) == 1_250_000
+
+
 def test_pieces_equal_the_reference_encoder(spark, documents, no_documents, texts):
     path = queries.tokenizer_file("piece_bpe_32k.model")
     encoder = sentencepiece.SentencePieceProcessor(model_file=os.fspath(path))
