@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: White space that :data:`PATTERN` would take whole, and fail on by its length.
-LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0  -     　]{1000,}")
+LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 
 def encoded_length(encoder: tiktoken.Encoding, text: str) -> int:
