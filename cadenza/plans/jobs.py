@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cadenza import schemas
-from cadenza.operators import charts, patterns
+from cadenza.operators import charts, patterns, taste
 from cadenza.operators.catalog import search_documents
 from cadenza.operators.cleaning import clean_albums, clean_artists, clean_tracks
+from cadenza.operators.playlists import resolve_playlist_tracks
 from cadenza.operators.recommendations import next_tracks
+from cadenza.plans.catalog import build_track_credits
 from cadenza.plans.logs import listening_events
 from cadenza.plans.playlists import build_baskets
 from cadenza.plans.similarity import SCALED, SimilarityInputs
@@ -216,6 +218,29 @@ def online_recommendations(spark: SparkSession, root: str, store: TableStore | N
     return store.read("NextTracks")
 
 
+def user_taste_recommendations(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """The taste job: learn users' tastes from all playlists, and offer each user ten tracks that none
+    of their playlists holds.
+
+    Stores the share of hidden tracks that the method finds, beside that of the most common tracks
+    (``TasteHitShares``), the trained model (``TasteUsers`` and ``TasteTracks``, a vector for each)
+    and the recommendations (``TasteRecommendations``).
+    """
+    store = _store(spark, store, "tastes", root)
+    catalog = Catalog(spark, root)
+    resolved = resolve_playlist_tracks(catalog.playlist, build_track_credits(catalog))
+    store.replace(taste.number_pairs(resolved.select("user_id", "track_id").distinct()), "TastePairs")
+    pairs = store.read("TastePairs")
+    hidden, rest = taste.hide_pairs(pairs)
+    store.replace(rest, "TasteTrainingPairs")
+    rest = store.read("TasteTrainingPairs")
+    store.replace(taste.hit_shares(hidden, rest, taste.new_tracks(*taste.learn_tastes(rest), rest)), "TasteHitShares")
+    for name, factors in zip(("TasteUsers", "TasteTracks"), taste.learn_tastes(pairs)):
+        store.replace(factors, name)
+    store.replace(taste.new_tracks(store.read("TasteUsers"), store.read("TasteTracks"), pairs), "TasteRecommendations")
+    return store.read("TasteRecommendations")
+
+
 # The columns that name an item of each chart.
 CHART_ITEMS = {
     "TopTracks": ["id"], "TopAlbums": ["id"], "AnnualTopAlbums": ["id"], "AnnualTopTracks": ["album_id", "track_id"],
