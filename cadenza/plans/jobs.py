@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cadenza import schemas
-from cadenza.operators import charts, patterns, taste
+from cadenza.operators import charts, patterns, search, taste
 from cadenza.operators.catalog import search_documents
 from cadenza.operators.cleaning import clean_albums, clean_artists, clean_tracks
 from cadenza.operators.playlists import resolve_playlist_tracks
 from cadenza.operators.recommendations import next_tracks
-from cadenza.plans.catalog import build_track_credits
+from cadenza.plans.catalog import build_search_documents, build_track_credits
 from cadenza.plans.logs import listening_events
 from cadenza.plans.playlists import build_baskets
 from cadenza.plans.similarity import SCALED, SimilarityInputs
@@ -241,6 +241,27 @@ def user_taste_recommendations(spark: SparkSession, root: str, store: TableStore
     return store.read("TasteRecommendations")
 
 
+def index_catalog(spark: SparkSession, root: str, store: TableStore | None = None) -> TableStore:
+    """Build the word index of the search documents: ``SearchDocuments``, by number, and ``SearchWords``, laid
+    out by word and weight, so that a common word's entries spread over files."""
+    store = _store(spark, store, "search", root)
+    store.write_clustered(search.number_documents(build_search_documents(Catalog(spark, root))), "SearchDocuments", [("document", 1)])
+    index = search.word_index(store.read("SearchDocuments"))
+    store.write_clustered(index, "SearchWords", [("word", 1), ("weight", -1)], cut_keys=2)
+    return store
+
+
+def catalog_search(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """The search job: index the search documents, and answer each text that people typed with the ten
+    best-matching ones. Searches for the same words are answered once."""
+    store = index_catalog(spark, root, store)
+    typed = Catalog(spark, root).raw("typed").select("typed_id", F.array_sort(F.array_distinct(search.words("text"))).alias("words"))
+    searches = typed.select("words").distinct().where(F.size("words") > 0).withColumn("search", F.col("words"))
+    found = search.search(store.read("SearchWords"), searches)
+    return typed.join(found, F.col("words") == F.col("search")).join(store.read("SearchDocuments").drop("words"), "document").select(
+        "typed_id", "rank", "track_id", "album_id", "artist_id", "score")
+
+
 # The columns that name an item of each chart.
 CHART_ITEMS = {
     "TopTracks": ["id"], "TopAlbums": ["id"], "AnnualTopAlbums": ["id"], "AnnualTopTracks": ["album_id", "track_id"],

@@ -55,6 +55,9 @@ LOG_RECORDS = StructType([
     StructField("timestampType", IntegerType(), True),
 ])
 
+# The tables that hold records of the log topic.
+LOG_TABLES = ("log_lines", "player_log")
+
 # The ten raw catalog tables and their declared record types.
 RAW_TABLES = {
     "tracks": RAW_TRACKS,

@@ -141,12 +141,12 @@ class Catalog:
     def raw(self, name: str) -> DataFrame:
         df = self.spark.read.format(self.fmt).load(self.path(name))
         schema = schemas.RAW_TABLES.get(name)
-        if name == "log_lines":
+        if name in schemas.LOG_TABLES:
             schema = schemas.LOG_RECORDS
         return conform(df, schema) if schema is not None else df
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in schemas.RAW_TABLES or name == "log_lines":
+        if name in schemas.RAW_TABLES or name in schemas.LOG_TABLES:
             return self.raw(name)
         raise AttributeError(name)
 
