@@ -198,3 +198,21 @@ def chart_movement(places: DataFrame, previous: str, current: str) -> DataFrame:
     return places.groupBy("chart", "item").agg(
         place(previous).alias("previous_rank"), place(current).alias("current_rank"),
     ).withColumn("movement", F.col("previous_rank") - F.col("current_rank"))
+
+
+def album_totals(clean_albums: DataFrame, r_albums_artists: DataFrame, r_artist_genre: DataFrame) -> DataFrame:
+    """Distinct albums and artists by album type, release year and genre, with all subtotals.
+
+    ``grouped_by`` names the columns of each subtotal, '' for the grand total; the others are null. Albums
+    without artists, and artists without genres, count with a null there. All eight groupings come
+    from one pass over the joined rows.
+    """
+    by = ["album_type", "release_year", "genre"]
+    year = F.floor(release_month("release_date") / 100).cast("int")
+    rows = clean_albums.select(F.col("id").alias("album_id"), "album_type", year.alias("release_year")).distinct().join(
+        r_albums_artists.select("album_id", "artist_id").distinct(), "album_id", "left").join(
+        r_artist_genre.select("artist_id", F.col("genre_id").alias("genre")).distinct(), "artist_id", "left")
+    totals = rows.cube(*by).agg(F.countDistinct("album_id").alias("albums"), F.countDistinct("artist_id").alias("artists"),
+                                *[F.grouping(c).alias(f"_{c}") for c in by])
+    names = F.concat_ws(",", *[F.when(F.col(f"_{c}") == 0, c) for c in by])
+    return totals.select(names.alias("grouped_by"), *by, "albums", "artists")

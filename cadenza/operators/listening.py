@@ -63,3 +63,10 @@ def newest_albums(events: DataFrame, track_artists: DataFrame, album_artists: Da
         Window.unboundedPreceding, 0)
     newest = dealt.unionByName(offered).withColumn("newest", F.last("album", ignorenulls=True).over(in_time)).where("kind = 1")
     return newest.select("user_id", "track_id", F.timestamp_millis("time").alias("played_at"), "artist_id", "newest.album_id", "newest.release_date")
+
+
+def track_audience(events: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` users who play each track most: track_id, rank (from 1; ties by user_id), user_id, plays."""
+    plays = events.where("action = 'play'").groupBy("track_id", "user_id").agg(F.count("*").alias("plays"))
+    order = Window.partitionBy("track_id").orderBy(F.desc("plays"), "user_id")
+    return plays.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("track_id", "rank", "user_id", "plays")

@@ -26,6 +26,12 @@ def _album_genre_rows(c: Catalog) -> DataFrame:
     return charts.album_genre_rows(c.r_albums_artists, _artist_genre_rows(c), _album_rows(c))
 
 
+def album_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Albums and artists by album type, release year and genre, with all subtotals."""
+    c = Catalog(spark, root)
+    return charts.album_totals(c.clean_albums, c.r_albums_artists, c.r_artist_genre)
+
+
 def top_tracks(spark: SparkSession, root: str) -> DataFrame:
     """Chart TopTracks: clean tracks with popularity above 10, most popular first."""
     return charts.top_tracks(Catalog(spark, root).clean_tracks)
@@ -148,3 +154,16 @@ SELECT CAST(sum(popularity) AS BIGINT) AS sum_popularity, avg(popularity) AS avg
 FROM album_genre_rows WHERE releaseDate > 202000 GROUP BY genre, releaseDate
 ORDER BY releaseDate DESC, count DESC, avg_popularity DESC, genre
 """, _ALBUM_GENRE_ROWS)
+ALBUM_TOTALS_SQL = with_clean("""
+SELECT concat_ws(',', CASE WHEN grouping(album_type) = 0 THEN 'album_type' END,
+                 CASE WHEN grouping(release_year) = 0 THEN 'release_year' END,
+                 CASE WHEN grouping(genre) = 0 THEN 'genre' END) AS grouped_by,
+       album_type, release_year, genre, count(DISTINCT album_id) AS albums, count(DISTINCT artist_id) AS artists
+FROM typed_albums GROUP BY CUBE (album_type, release_year, genre)
+""", """
+typed_albums AS (
+  SELECT al.id AS album_id, al.album_type, CAST(year(epoch_ms(al.release_date)) AS INTEGER) AS release_year,
+         ra.artist_id, g.genre_id AS genre
+  FROM clean_albums al LEFT JOIN r_albums_artists ra ON ra.album_id = al.id
+  LEFT JOIN r_artist_genre g ON g.artist_id = ra.artist_id)
+""")

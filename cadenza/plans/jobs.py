@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cadenza import schemas
-from cadenza.operators import charts, patterns, search, taste
+from cadenza.operators import changes, charts, patterns, search, taste
 from cadenza.operators.catalog import search_documents
 from cadenza.operators.cleaning import clean_albums, clean_artists, clean_tracks
 from cadenza.operators.playlists import resolve_playlist_tracks
@@ -262,6 +262,23 @@ def catalog_search(spark: SparkSession, root: str, store: TableStore | None = No
         "typed_id", "rank", "track_id", "album_id", "artist_id", "score")
 
 
+def catalog_changes(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """The change job: store what changed since last month's exports of tracks, albums and artists as
+    ``CatalogChanges``, and apply that to last month's tables. Raises ``ValueError`` if the outcome
+    is not this month's tables."""
+    store, c = _store(spark, store, "changes", root), Catalog(spark, root)
+    found = {name: changes.table_changes(c.raw(f"{name}_last_month"), c.raw(name)) for name in CLEANERS}
+    rows = [t.select(F.lit(name).alias("catalog_table"), "id", "row_values", "copies") for name, t in found.items()]
+    store.replace(rows[0].union(rows[1]).union(rows[2]), "CatalogChanges", partition_by=["catalog_table"])
+    stored = store.read("CatalogChanges").select("catalog_table", "id", "row_values", "copies")
+    for name in CLEANERS:
+        new = c.raw(name)
+        updated = changes.apply_changes(c.raw(f"{name}_last_month"), stored.where(F.col("catalog_table") == name), new.columns)
+        if not changes.table_changes(updated, new).isEmpty():
+            raise ValueError(f"the stored changes do not lead to this month's {name}")
+    return stored
+
+
 # The columns that name an item of each chart.
 CHART_ITEMS = {
     "TopTracks": ["id"], "TopAlbums": ["id"], "AnnualTopAlbums": ["id"], "AnnualTopTracks": ["album_id", "track_id"],

@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 CATALOG_TABLES = [
     "tracks", "albums", "artists", "audio_features", "genres", "r_albums_artists",
     "r_albums_tracks", "r_artist_genre", "r_track_artist", "playlist", "log_lines",
+    "typed", "player_log", "tracks_last_month", "albums_last_month", "artists_last_month",
 ]
 
 
