@@ -190,6 +190,7 @@ def _aligned(batches: Iterator[pa.RecordBatch], files) -> Iterator[pa.RecordBatc
                     [part.column("doc_id")[rows], *(pa.array(totals[:, i]) for i in range(3)), pa.array(groups, pa.string()),
                      pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pairs)],
                     ["doc_id", "n_first", "n_second", "n_groups", "groups", "links"])
+    aligner.known, aligner.held = {}, 0  # the worker has other things to do next
 
 
 def align_tokens(documents: DataFrame, byte_level: bytes, pieces: bytes) -> DataFrame:
@@ -210,16 +211,17 @@ def align_tokens(documents: DataFrame, byte_level: bytes, pieces: bytes) -> Data
 
 def _scored(batches: Iterator[pa.RecordBatch], counts) -> Iterator[pa.RecordBatch]:
     pairs, times, best = counts.value
-    for batch in batches:
-        links = batch.column("links")
-        sizes, flat = links.value_lengths().to_numpy(), links.flatten()
-        first, second = (flat.field(i).to_numpy().astype(np.int64) for i in (0, 1))
-        own = times[np.searchsorted(pairs, first << 32 | second)]
-        sums = np.vstack([np.zeros((1, 2), np.int64), np.cumsum(np.stack([own == best[second], own], axis=1), axis=0)])
-        totals = np.diff(sums[np.append(0, np.cumsum(sizes))], axis=0)
-        columns = {name: batch.column(name) for name in batch.schema.names if name != "links"}
-        columns |= {"n_links": pa.array(sizes.astype(np.int64)), "n_best": pa.array(totals[:, 0]), "count_sum": pa.array(totals[:, 1])}
-        yield pa.RecordBatch.from_pydict(columns)
+    for whole in batches:
+        for at in range(0, whole.num_rows, SLICE_ROWS):
+            batch = whole.slice(at, SLICE_ROWS)
+            links = batch.column("links")
+            ends, flat = np.append(0, np.cumsum(links.value_lengths().to_numpy())), links.flatten()
+            second = flat.field("second").to_numpy()
+            own = times[np.searchsorted(pairs, flat.field("first").to_numpy().astype(np.int64) << 32 | second)]
+            total = lambda values: pa.array(np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[ends]))
+            columns = {name: batch.column(name) for name in batch.schema.names if name != "links"}
+            yield pa.RecordBatch.from_pydict(
+                columns | {"n_links": pa.array(np.diff(ends)), "n_best": total(own == best[second]), "count_sum": total(own)})
 
 
 def score_links(aligned: DataFrame) -> DataFrame:
