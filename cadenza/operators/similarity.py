@@ -15,6 +15,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Estimator
 from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -181,17 +182,28 @@ def assemble_features(embedded: DataFrame) -> DataFrame:
                            handleInvalid="error").transform(df)
 
 
+def _fit_transform(model: Estimator, rows: DataFrame) -> DataFrame:
+    """``rows`` with the output of ``model``, fitted to them. Both models here measure how rows
+    vary: no rows give no rows, a single one raises ``ValueError``."""
+    found = rows.limit(2).count()
+    if not found:
+        return rows.withColumn(model.getOutputCol(), F.col(model.getInputCol()))
+    if found == 1:
+        raise ValueError("the similarity model needs at least two eligible feature rows, found one")
+    return model.fit(rows).transform(rows)
+
+
 def reduce_features(assembled: DataFrame, k: int = DIMENSIONS) -> DataFrame:
     """Adds ``pcaFeatures``: the unscaled vectors projected on their top ``k`` principal
     components (the covariance is centered, the projection is not)."""
-    return PCA(k=k, inputCol="features", outputCol="pcaFeatures").fit(assembled).transform(assembled)
+    return _fit_transform(PCA(k=k, inputCol="features", outputCol="pcaFeatures"), assembled)
 
 
 def scale_features(reduced: DataFrame) -> DataFrame:
     """Adds ``scaledFeatures``: each coordinate divided by its sample standard deviation,
     without centering."""
-    return StandardScaler(inputCol="pcaFeatures", outputCol="scaledFeatures", withStd=True,
-                          withMean=False).fit(reduced).transform(reduced)
+    return _fit_transform(StandardScaler(inputCol="pcaFeatures", outputCol="scaledFeatures", withStd=True,
+                                         withMean=False), reduced)
 
 
 def vector_columns(df: DataFrame, vector: str, k: int, prefix: str = "v") -> DataFrame:

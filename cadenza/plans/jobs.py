@@ -9,7 +9,7 @@ replaces what the last one stored.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -287,19 +287,23 @@ CHART_ITEMS = {
 
 
 def chart_history(spark: SparkSession, root: str, folder: str | None = None, previous: str = "last_month",
-                  current: str = "this_month") -> DataFrame:
+                  current: str = "this_month", compute: Collection[str] | None = None) -> DataFrame:
     """The chart-history job: the eight charts of two ingests, each stored under its own month
     below ``folder``, and how far each entry rose or fell.
 
     The previous ingest has its own tracks, albums and artists (``<table>_last_month``); the
-    links between them serve both. A rerun replaces the charts of the months it computes.
+    links between them serve both. ``compute`` names the months whose charts are computed and
+    replaced, both by default; those of the other month are read as an earlier run stored them.
     """
+    if unknown := set(compute or ()) - {previous, current}:
+        raise ValueError(f"months to compute that are not compared: {', '.join(sorted(unknown))}")
     folder = folder or run_folder(spark, "chart-history", root)
     catalog, charted = Catalog(spark, root), {}
     for month, suffix in ((previous, "_last_month"), (current, "")):
         store = TableStore(spark, f"{folder}/{month}")
-        store_tables({name: catalog.raw(name + suffix if name in CLEANERS else name) for name in CHART_INPUTS}, store)
-        run_popularity_charts(store)
+        if compute is None or month in compute:
+            store_tables({name: catalog.raw(name + suffix if name in CLEANERS else name) for name in CHART_INPUTS}, store)
+            run_popularity_charts(store)
         charted |= {(month, chart): store.read(chart) for chart in CHART_KEYS}
     return charts.chart_movement(charts.chart_places(charted, CHART_KEYS, CHART_ITEMS), previous, current)
 

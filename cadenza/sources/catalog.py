@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from cadenza import schemas
+from cadenza.sources.store import run_concurrently
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -80,13 +81,14 @@ def read_csv(
 
 
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The non-empty files at ``path``, grouped by their first line."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"), "value",
-        F.monotonically_increasing_id().alias("line"))
-    headers = lines.where("at = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
-    grouped = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
-    return [[unquote(f) for f in row.files] for row in grouped.orderBy("header").collect()]
+    """The non-empty files at ``path``, grouped by their first line; no more of them is read."""
+    files = [unquote(file) for file in spark.read.text(path).inputFiles()]
+    lines = run_concurrently({file: spark.read.text(file).first for file in files}, workers=16)
+    grouped: dict[str, list[str]] = {}
+    for file in sorted(files):
+        if lines[file] is not None:
+            grouped.setdefault(lines[file].value, []).append(file)
+    return [grouped[header] for header in sorted(grouped)]
 
 
 def load_catalog(

@@ -123,7 +123,11 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save()
-        return int(obs.get["rows"])
+        rows = int(obs.get["rows"])
+        if partition_by and self.is_files and not rows:
+            # Without a value there is no folder to hold the columns' names and types.
+            return self.replace(self.spark.createDataFrame([], df.schema), name)
+        return rows
 
     def write_clustered(self, df: DataFrame, name: str,
                         keys: Sequence[tuple[str, int]], layout: str = "range",

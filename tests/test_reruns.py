@@ -1,6 +1,8 @@
 """Jobs run twice replace or resume what they stored, and layouts keep their promises."""
 
 import glob
+import gzip
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +58,30 @@ def test_csv_files_are_bound_by_their_own_headers(spark, workdir):
     assert [(r["id"], r["name"], r["popularity"]) for r in got] == [("id, 0", "name, 0", "7"), ("id, 1", "name, 1", "7")]
 
 
+def test_binding_a_csv_file_reads_only_its_header(spark, workdir):
+    # A made-up export that breaks off: whoever reads it to the end fails.
+    rng = random.Random(1)
+    names = RAW_TRACKS.fieldNames()
+    rows = "".join(",".join(str(rng.random()) for _ in names) + "\n" for _ in range(20_000))
+    packed = gzip.compress((",".join(names) + "\n" + rows).encode())
+    with open(f"{workdir}/tracks.csv.gz", "wb") as f:
+        f.write(packed[:len(packed) // 2])
+    table = read_csv(spark, workdir, RAW_TRACKS, as_text=True)
+    with pytest.raises(Exception):
+        table.write.format("noop").mode("overwrite").save()
+
+
+def test_one_month_of_the_chart_history_is_rerun_alone(spark, sf001, workdir):
+    first = sorted(map(str, jobs.chart_history(spark, sf001, workdir).collect()))
+    files = {month: sorted(glob.glob(f"{workdir}/{month}/*/*.parquet")) for month in ("last_month", "this_month")}
+    again = sorted(map(str, jobs.chart_history(spark, sf001, workdir, compute=["this_month"]).collect()))
+    assert again == first
+    assert sorted(glob.glob(f"{workdir}/last_month/*/*.parquet")) == files["last_month"]
+    assert not set(glob.glob(f"{workdir}/this_month/*/*.parquet")) & set(files["this_month"])
+    with pytest.raises(ValueError):
+        jobs.chart_history(spark, sf001, workdir, compute=["next_month"])
+
+
 def test_ranks_follow_the_order(spark):
     rows = spark.range(1000).select(F.xxhash64("id").alias("x"))
     got = ranked(rows, [F.col("x")], "place").orderBy("x").collect()

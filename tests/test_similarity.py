@@ -62,6 +62,14 @@ def test_scaled_distances_match_numpy(inputs):
     assert (d_ours ** 2).sum() / (n * (n - 1)) == pytest.approx(16.0, rel=1e-9)
 
 
+def test_no_rows_give_no_vectors_and_one_row_is_too_few(inputs):
+    rows = inputs.assembled
+    scaled = sim.scale_features(sim.reduce_features(rows.where("false")))
+    assert scaled.count() == 0 and {"pcaFeatures", "scaledFeatures"} <= set(scaled.columns)
+    with pytest.raises(ValueError, match="at least two"):
+        sim.reduce_features(rows.limit(1))
+
+
 def test_pairs_are_symmetric_without_self_pairs(spark, inputs):
     rows = inputs.scaled_columns
     pairs = sim.pair_distances(rows, plans.SCALED, tiles=3)

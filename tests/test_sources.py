@@ -115,3 +115,11 @@ def test_saved_baskets_follow_rewritten_inputs(spark, sf001, workdir):
                    f"{root}/playlist.parquet")
     second = materialized_baskets(spark, root, path=f"{workdir}/saved").count()
     assert second < first
+
+
+def test_an_empty_partitioned_table_keeps_its_columns(spark, workdir):
+    store = TableStore(spark, workdir)
+    rows = spark.range(3).selectExpr("id", "id % 2 AS half")
+    for kept in (rows, rows.where("false"), rows):
+        assert store.replace(kept, "halves", partition_by=["half"]) == store.read("halves").count() == kept.count()
+        assert set(store.read("halves").columns) == {"id", "half"}
