@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.operators import catalog as ops
+from cadenza.operators import matching
 from cadenza.plans.oracle_sql import with_clean
 from cadenza.sources import Catalog, TableStore
 from cadenza.sources.store import new_run_folder
@@ -41,6 +42,11 @@ def track_credits(spark: SparkSession, root: str) -> DataFrame:
     return build_track_credits(Catalog(spark, root))
 
 
+def song_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Each track's song: the tracks of equal title that artists link."""
+    return matching.song_versions(build_track_credits(Catalog(spark, root)))
+
+
 def dangling_bridge_rows(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Per bridge and id column: rows, and rows whose id has no clean catalog row.
 
@@ -69,6 +75,17 @@ credits AS (
 ARTIST_GENRE_SETS_SQL = with_clean("SELECT * FROM genre_sets", _GENRE_SETS)
 DEDUPLICATE_BRIDGES_SQL = "SELECT DISTINCT track_id, artist_id FROM r_track_artist"
 TRACK_CREDITS_SQL = with_clean("SELECT * FROM credits", _CREDITS)
+SONG_VERSIONS_SQL = with_clean("""
+SELECT track_id, song_id, count(*) OVER (PARTITION BY song_id) AS versions
+FROM (SELECT track_id, min(version) AS song_id FROM reached GROUP BY track_id) s
+""", _CREDITS + """,
+titles AS (SELECT DISTINCT track_id, artist_id, trim(lower(regexp_extract(track_name, '^(.*?)( - | \\(|$)', 1, 's'))) AS title
+           FROM credits WHERE track_name IS NOT NULL),
+links AS (SELECT DISTINCT a.track_id, b.track_id AS version
+          FROM titles a JOIN titles b USING (artist_id, title) WHERE title <> ''),
+reached AS (SELECT track_id, version FROM links
+            UNION SELECT r.track_id, l.version FROM reached r JOIN links l ON l.track_id = r.version)
+""").replace("WITH", "WITH RECURSIVE", 1)
 SEARCH_DOCUMENTS_SQL = with_clean("""
 SELECT DISTINCT t.id AS track_id, t.name AS track_name, al.id AS album_id, al.name AS album_name,
        a.id AS artist_id, a.name AS artist_name, g.genres
