@@ -6,6 +6,9 @@ grouped by label and by the concatenated hashes; those of one group are compared
 groups are cut into windows of bounded size, and each window is compared with itself and
 with every other one, so no vector is out of reach and no task holds a whole group. Verified pairs of all passes
 unite; a pair that an earlier pass has compared is left out of later counts.
+
+Equal vectors of one label are compared as one, which counts for all of them, so a group of
+copies costs no more than its first.
 """
 
 from __future__ import annotations
@@ -53,7 +56,8 @@ def _hashed(batches: Iterator[pa.RecordBatch], dims: int, passes: int, hashes: i
             keys[:, i // hashes] = keys[:, i // hashes] * (2 * dims) + 2 * best + sign
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(keys.tolist(), pa.list_(pa.int64())),
-             pa.array(unit.tolist(), pa.list_(pa.float64())), batch.column(2)], ["vec_id", "keys", "unit", "label"])
+             pa.array(unit.tolist(), pa.list_(pa.float64())), batch.column(2), batch.column(3)],
+            ["vec_id", "keys", "unit", "label", "copies"])
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -81,10 +85,11 @@ def _compare(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.Re
         for earlier in range(rows.column("turn")[0].as_py()):
             close &= keys[left, earlier][:, None] != keys[right, earlier][None, :]
         close &= ids[left][:, None] != ids[right][None, :]
+        copies = rows.column("copies").to_numpy()
         links = np.zeros(len(ids), np.int64)
-        links[left] += close.sum(1)
+        links[left] += close @ copies[right]
         if right is not left:
-            links[right] += close.sum(0)
+            links[right] += copies[left] @ close
         root = smallest_linked(ids, left, right, close)
         some = links > 0
         if some.any():
@@ -93,11 +98,11 @@ def _compare(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.Re
 
 
 def _links(rows: DataFrame, total: int, dims: int, cosine: float, recall: float) -> DataFrame:
-    """Links between ``total`` vectors of ``dims`` numbers: (vec_id, n, root) as :func:`_compare` gives them."""
+    """Links between ``total`` different vectors of ``dims`` numbers: (vec_id, n, root) as :func:`_compare` gives them."""
     hashes = max(1, math.ceil(math.log(max(total, 2) / STRETCH, 2 * dims))) if total > STRETCH else 1
     passes = math.ceil(math.log(1 - recall) / math.log(1 - same_hash_share(cosine, dims) ** hashes + 1e-12))
     hashed = saved(rows.mapInArrow(lambda batches: _hashed(batches, dims, passes, hashes),
-                                   "vec_id long, keys array<long>, unit array<double>, label string"), "hashed")
+                                   "vec_id long, keys array<long>, unit array<double>, label string, copies long"), "hashed")
     linked = hashed.select("*", F.posexplode("keys").alias("turn", "key"))
     # Groups of equal hashes in a pass, and the windows they fall into.
     stretches = linked.groupBy("turn", "label", "key").count().where("count > 1").withColumn(
@@ -108,7 +113,7 @@ def _links(rows: DataFrame, total: int, dims: int, cosine: float, recall: float)
     placed = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)).alias("other")).select(
         F.xxhash64("turn", "label", "key", F.least("own", "other"), F.greatest("own", "other")).alias("pair"),
         "turn", (F.col("own") != F.col("other")).cast("int").alias("two"),
-        (F.col("own") > F.col("other")).cast("int").alias("side"), "vec_id", "keys", "unit")
+        (F.col("own") > F.col("other")).cast("int").alias("side"), "vec_id", "keys", "unit", "copies")
     return saved(placed.repartition("pair").sortWithinPartitions("pair", "vec_id").mapInArrow(
         lambda batches: _compare(batches, cosine), "vec_id long, n long, root long"), "links")
 
@@ -127,13 +132,23 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.93, recall: float = 0.
     """
     ids = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"))
     rows = usable_vectors(embeddings).where("label is not null").select(
-        F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.col("label").cast("string").alias("label"))
+        F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.col("label").cast("string").alias("label"),
+        F.sha2(F.col("embedding").cast("string"), 256).alias("digest"))
+    repeated = saved(rows.groupBy("label", "digest").agg(
+        F.min("vec_id").alias("first"), F.count("*").alias("copies")).where("copies > 1"), "equal")
+    placed = rows.join(repeated, ["label", "digest"], "left").select(
+        "vec_id", "embedding", "label", F.coalesce("copies", F.lit(1)).alias("copies"), F.coalesce("first", "vec_id").alias("first"))
+    rows = placed.where("vec_id = first").drop("first")
     sizes = rows.groupBy(F.size("embedding").alias("dims")).count().where("count > 1").collect() or [(1, 0)]
     met = reduce(DataFrame.union, [_links(rows.where(F.size("embedding") == dims), total, dims, cosine, recall)
                                    for dims, total in sorted(sizes)])
     counts = met.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
     components = connected_components(met.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-    return (ids.join(counts, "vec_id", "left").join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component", "vec_id").alias("component_id"))
+    # A vector that takes no part stands for itself.
+    own = ids.join(placed.select("vec_id", "first", "copies"), "vec_id", "left").select(
+        "vec_id", F.coalesce("first", "vec_id").alias("first"), (F.coalesce("copies", F.lit(1)) - 1).alias("equal"))
+    return (own.join(counts.withColumnRenamed("vec_id", "first"), "first", "left")
+            .join(components.withColumnRenamed("node", "first"), "first", "left")
+            .select("vec_id", (F.coalesce("n_links", F.lit(0)) + F.col("equal")).cast("long").alias("n_links"),
+                    F.coalesce("component", "first").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))

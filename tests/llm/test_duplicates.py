@@ -139,6 +139,22 @@ def test_near_vectors(spark):
     assert near_vectors(table.where("false")).count() == 0
 
 
+def test_equal_vectors_count_for_each_other_and_cost_little(spark):
+    rng = np.random.default_rng(9)
+    base = rng.standard_normal((3, 8))
+    near = base[0] + rng.standard_normal((5, 8)) * 0.05
+    points = [*near, *[base[0]] * 1500, *[base[1]] * 40, base[2], *near]
+    rows = [(len(points) - i, [float(x) for x in v], i % 2) for i, v in enumerate(points)]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(4)).collect()
+    unit = np.array(points) / np.linalg.norm(points, axis=1, keepdims=True)
+    labels = np.array([r[2] for r in rows])
+    close = (unit @ unit.T >= 0.93) & (labels[:, None] == labels[None, :])
+    ids = np.array([r[0] for r in rows])
+    # Each of these groups is linked throughout.
+    want = {int(ids[i]): (int(close[i].sum()) - 1, int(ids[close[i]].min())) for i in range(len(ids))}
+    assert len(got) == len(rows) and {r.vec_id: (r.n_links, r.component_id) for r in got} == want
+
+
 def test_nearest_vectors(spark):
     rows, table = vectors(spark)
     near = cosines(rows)
