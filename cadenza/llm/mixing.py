@@ -78,7 +78,8 @@ def take_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
 
     A document cut by its source's budget counts as whole if at least half of it is taken.
     """
-    copies = mix.where("taken > 0").select(F.col("doc_id").alias("_taken_id"),
-                                           F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
-    return documents.join(copies.where("_copies > 0"), F.col("doc_id") == F.col("_taken_id")).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[documents[c] for c in documents.columns])
+    copies = mix.where("taken > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
+    # Kept in one column, the documents' own names meet no others.
+    rows = documents.select(F.struct("*").alias("document"))
+    return rows.join(copies.where("copies > 0"), F.col("document.doc_id") == F.col("doc_id")).select(
+        "document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")

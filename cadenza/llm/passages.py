@@ -182,7 +182,9 @@ def repeated_passages(documents: DataFrame, words: int = 5, percent: int = 80,
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, out = batch.column("text"), []
+        document = batch.column("document")
+        columns = dict(zip([field.name for field in document.type], document.flatten()))
+        texts, out = columns["text"], []
         passages = batch.column("passages").to_pylist()
         for rows, data, offsets in byte_slices(texts):
             start, _, first = word_bounds(data, offsets)
@@ -197,8 +199,8 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 out.append(b"".join([*kept, data[at:offsets[i + 1]].tobytes()]).decode())
         keep = pa.array(out, texts.type)
         keep = pa.compute.if_else(texts.is_null(), texts, keep)
-        names = [n for n in batch.schema.names if n != "passages"]
-        yield pa.RecordBatch.from_arrays([keep if n == "text" else batch.column(n) for n in names], names)
+        columns["text"] = keep
+        yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
 def without_passages(documents: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -206,7 +208,8 @@ def without_passages(documents: DataFrame, repeats: DataFrame) -> DataFrame:
 
     All columns stay, and every document stays, with an empty text if all of it repeats.
     """
-    passages = repeats.groupBy(F.col("doc_id").alias("_repeat_id")).agg(
-        F.collect_list(F.struct("start", "n_words")).alias("passages"))
-    joined = documents.join(passages, F.col("doc_id") == F.col("_repeat_id"), "left").drop("_repeat_id")
+    passages = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_words")).alias("passages"))
+    # Kept in one column, the documents' own names meet no others.
+    rows = documents.select(F.struct("*").alias("document"))
+    joined = rows.join(passages, F.col("document.doc_id") == F.col("doc_id"), "left").select("document", "passages")
     return joined.mapInArrow(_without, documents.schema)
