@@ -17,29 +17,32 @@ from cadenza.llm.scratch import saved
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents of poor quality."""
+    """Drop documents of poor quality. Null and empty texts score as texts without words do."""
     return quality.good_documents(docs, training_labels(spark, folder), GOOD_FROM)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its runs of five words."""
+    """Keep one document of each group that shares 80% of its runs of five words.
+
+    Null, empty and blank texts are no copies of each other: all stay.
+    """
     kept = near_copies.near_copies(docs).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that an earlier document holds; documents that are left empty go."""
-    cut = passages.without_passages(docs, passages.repeated_passages(docs)).where(F.trim("text") != "")
+    """Cut passages that an earlier document holds. Documents without a word, before or after that, go."""
+    cut = passages.without_passages(docs, passages.repeated_passages(docs)).where(F.col("text").rlike(mixing.WORD))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take documents as often as their source's share of the mix asks for."""
+    """Take documents as often as their source's share of the mix asks for. Texts without words are never taken."""
     return mixing.take_documents(docs, mixing.mix_sources(docs))
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """SentencePiece ids of every text."""
+    """SentencePiece ids of every text; null and empty texts have none."""
     return pieces.encode_documents(docs, pieces.read_model(spark, tokenizer_file("piece_bpe_32k.model")))
 
 
