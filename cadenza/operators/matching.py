@@ -2,43 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.sources.store import ensure_checkpoint_dir
 
 SIMILAR_PERCENT = 80
 MIN_ITEMS = 5
+MARKS = 4
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    """``items`` of each set in one order for all: those in the fewest sets first."""
-    items = sets.select("set", F.explode("items").alias("item"))
+def _ordered_items(sets: DataFrame) -> DataFrame:
+    """Each set's items as 64-bit hashes in one order for all, those in the fewest sets first, and its marks.
+
+    An item flips one of the 64 bits of one of the ``MARKS``; so the marks of two sets differ in no
+    more bits than there are items in only one of them.
+    """
+    items = sets.select("set", F.explode("items").alias("item")).select("set", F.xxhash64("item").alias("item"))
     holders = items.groupBy("item").agg(F.count("*").alias("sets"))
-    ranked = F.array_sort(F.collect_list(F.struct("sets", "item")))
-    return items.join(holders, "item").groupBy("set").agg(ranked["item"].alias("items"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright("item", 8), F.lit(64)).cast("int"))
+    marks = [F.bit_xor(F.when(F.pmod("item", F.lit(MARKS)) == m, bit).otherwise(0)) for m in range(MARKS)]
+    return items.join(holders, "item").groupBy("set").agg(
+        F.array_sort(F.collect_list(F.struct("sets", "item")))["item"].alias("items"), F.array(*marks).alias("marks"))
 
 
-def _similar_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different sets whose Jaccard similarity is ``percent`` or more: (a, b, common, united).
+def _possible_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different sets that hold all with a Jaccard similarity of ``percent`` or more, and few others.
 
     Two such sets share one of their rarest items, as the others are too few for the
     similarity (prefix filtering; Chaudhuri et al., 2006). So sets meet only at those items,
-    and only if what follows them can still suffice.
+    and only if what follows them can still suffice and their marks differ little enough.
     """
-    ordered = _rarest_first(sets).checkpoint()
     size = F.size("items")
     # A set can lack so many of its items in the other one, and no more.
     first = F.slice("items", F.lit(1), F.floor(size * (100 - percent) / 100).cast("int") + 1)
-    starts = ordered.select("set", size.alias("n"), F.posexplode(first).alias("at", "item"))
-    left, right = (starts.select("item", *[F.col(c).alias(f"{side}_{c}") for c in ("set", "n", "at")]) for side in "ab")
+    starts = _ordered_items(sets).select("set", size.alias("n"), "marks", F.posexplode(first).alias("at", "item")).checkpoint()
+    left, right = (starts.select("item", *[F.col(c).alias(f"{side}_{c}") for c in ("set", "n", "marks", "at")]) for side in "ab")
     most = F.least("a_at", "b_at") + F.least(F.col("a_n") - F.col("a_at"), F.col("b_n") - F.col("b_at"))
-    met = left.join(right, "item").where(F.col("a_set") < F.col("b_set")).where(
-        100 * most >= percent * (F.col("a_n") + F.col("b_n") - most)).select(
-        F.col("a_set").alias("a"), F.col("b_set").alias("b")).distinct()
-    a, b = (ordered.select(F.col("set").alias(side), F.col("items").alias(f"{side}_items")) for side in "ab")
+    apart = sum(F.bit_count(F.col("a_marks")[m].bitwiseXOR(F.col("b_marks")[m])) for m in range(MARKS))
+    both = F.col("a_n") + F.col("b_n")
+    return left.join(right, "item").where(F.col("a_set") < F.col("b_set")).where(100 * most >= percent * (both - most)).where(
+        (100 + percent) * apart <= (100 - percent) * both).select(F.col("a_set").alias("a"), F.col("b_set").alias("b")).distinct()
+
+
+def _similar_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different sets whose Jaccard similarity is ``percent`` or more: (a, b, common, united)."""
+    a, b = (sets.select(F.col("set").alias(side), F.col("items").alias(f"{side}_items")) for side in "ab")
     common = F.size(F.array_intersect("a_items", "b_items"))
-    return met.join(a, "a").join(b, "b").select(
+    return _possible_pairs(sets, percent).join(a, "a").join(b, "b").select(
         "a", "b", common.alias("common"), (F.size("a_items") + F.size("b_items") - common).alias("united"),
     ).where(100 * F.col("common") >= percent * F.col("united"))
 
@@ -52,11 +63,12 @@ def copied_playlists(baskets: DataFrame, percent: int = SIMILAR_PERCENT, min_ite
     other_playlistname, common_tracks and similarity, one row per pair.
     """
     ensure_checkpoint_dir(baskets.sparkSession)
-    items = F.array_sort("items")
+    # Playlists with equal items are one set, which has the number of one of them.
     named = baskets.where(F.size("items") >= min_items).select(
-        F.struct("user_id", "playlistname").alias("playlist"), items.alias("items"),
-        F.sha2(F.to_json(F.struct(items)), 256).alias("set")).checkpoint()
-    sets = named.groupBy("set").agg(F.first("items").alias("items"))
+        F.struct("user_id", "playlistname").alias("playlist"), F.array_sort("items").alias("items"),
+        F.monotonically_increasing_id().alias("number")).withColumn(
+        "set", F.min("number").over(Window.partitionBy("items"))).checkpoint()
+    sets = named.where("number = set").select("set", "items")
     members = named.select("set", "playlist", F.size("items").alias("n"))
 
     one = members.select(F.col("set").alias("a"), F.col("playlist").alias("one"))

@@ -2,7 +2,7 @@
 
 import random
 
-from cadenza.operators.matching import copied_playlists, song_versions
+from cadenza.operators.matching import _possible_pairs, copied_playlists, song_versions
 
 BASKETS = "user_id string, playlistname string, items array<string>"
 CREDITS = "artist_id string, track_id string, track_name string"
@@ -26,6 +26,14 @@ def test_copied_playlists(spark):
     assert copied_playlists(spark.createDataFrame([], BASKETS)).count() == 0
 
 
+def test_playlists_of_the_same_hits_are_told_apart_before_their_items_meet(spark):
+    rng = random.Random(5)
+    sets = [(i, [f"t{x}" for x in rng.sample(range(40), 6)]) for i in range(400)]
+    sets += [(400 + i, [*items, "new"]) for i, items in sets[:20]]
+    found = {tuple(r) for r in _possible_pairs(spark.createDataFrame(sets, "set long, items array<string>"), 80).collect()}
+    assert {(i, 400 + i) for i in range(20)} <= found and len(found) < 60
+
+
 def test_song_versions(spark):
     # One title handed on from artist to artist makes a long chain.
     chain = [(f"a{i + k}", f"t{(i * 7) % 40:02}", "Long Way" + (" - Live" if k else " (Remix) - 2")) for i in range(40) for k in (0, 1)]
