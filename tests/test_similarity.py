@@ -90,7 +90,7 @@ def test_pairs_are_symmetric_without_self_pairs(spark, inputs):
 
 def test_rows_are_copied_to_few_tiles():
     # Each row goes to every tile of the other side.
-    assert sim.tile_count(400_000, 12, sim.ROWS_PER_SEARCHED_TILE) <= 7
+    assert sim.tile_count(400_000, 12) <= 25 and sim.tile_count(400_000, 12, sim.ROWS_PER_SEARCHED_TILE) <= 7
     assert sim.tile_count(3_000, 12) == 7
 
 
