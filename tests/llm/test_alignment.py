@@ -1,5 +1,6 @@
 """Token alignment against a plain walk over both tokenizers' bytes."""
 
+import os
 from collections import Counter
 from itertools import accumulate
 
@@ -45,6 +46,12 @@ def walk(files, texts):
         yield groups[:-1]
 
 
+def test_a_task_aligns_with_one_thread(files):
+    aligner, before = alignment._aligner(*files), len(os.listdir("/proc/self/task"))
+    aligner.words([f" word{i}" for i in range(3000)])
+    assert len(os.listdir("/proc/self/task")) == before
+
+
 def test_groups_and_links(spark, documents, texts, files):
     texts = [*texts, *ODD]
     table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, links string").repartition(3)
