@@ -94,6 +94,26 @@ def test_rows_are_copied_to_few_tiles():
     assert sim.tile_count(3_000, 12) == 7
 
 
+def test_near_pairs_come_once_and_are_not_moved(spark):
+    rng = np.random.default_rng(3)
+    points = rng.standard_normal((150, 3)) * 0.4
+    # Two rows for each third track, one of them twice.
+    rows = [(f"t{i}", *map(float, p)) for i, p in enumerate(points)] + [(f"t{i}", *map(float, points[i] + (i % 2))) for i in range(0, 150, 3)]
+    found = sim.approx_nearest_tracks(spark.createDataFrame(rows, "track_id string, x double, y double, z double"), ["x", "y", "z"], recall=0.9999)
+    best = {}
+    for a, *u in rows:
+        for b, *v in rows:
+            norm = float(np.linalg.norm(np.subtract(u, v)))
+            if a != b and norm <= 1:
+                best[a, b] = min(norm, best.get((a, b), 2))
+    got = [(r.ori_track_id, r.sea_track_id, r.norm) for r in found.collect()]
+    assert len({g[:2] for g in got}) == len(got) >= 0.999 * len(best)
+    assert all(norm == pytest.approx(best[a, b]) for a, b, norm in got)
+    # Pairs come out of the join; nothing after it groups them.
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in plan[:plan.index("Join")]
+
+
 def test_nearest_tracks_match_all_pairs(spark, inputs):
     from pyspark.sql import Window
 
