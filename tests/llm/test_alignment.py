@@ -80,5 +80,16 @@ def test_words_are_forgotten_and_found_again(files, monkeypatch):
     assert [groups for _, _, own, _, _ in aligner.texts(rows) for groups in own] == before
 
 
+def test_words_in_use_are_not_aligned_again(files, monkeypatch):
+    aligner, aligned = alignment.Aligner(*files), []
+    align = aligner._align
+    monkeypatch.setattr(aligner, "_align", lambda words: (aligned.extend(words), align(words)))
+    monkeypatch.setattr(alignment, "KNOWN_BYTES", 5)
+    for other in (" one", " two", " three"):
+        aligner.words([" the", other])
+    assert aligned == [" the", " one", " two", " three"]
+    assert set(aligner.known) == {" the", " three"}
+
+
 def test_no_documents(no_documents, files):
     assert alignment.score_links(alignment.align_tokens(no_documents, *files)).count() == 0
