@@ -6,7 +6,7 @@ import re
 import numpy as np
 from corpus_rows import documents, no_documents, prose, texts
 
-from cadenza.llm import repeats
+from cadenza.llm import repeats, scratch
 from cadenza.llm.components import connected_components
 from cadenza.llm.near_copies import near_copies
 from cadenza.llm.near_vectors import near_vectors
@@ -97,6 +97,16 @@ def test_paragraphs_and_pasted_passages_go_whole(spark):
         (1, 30, 60, 0), (3, 30, 20, 2), (5, 25, 40, 4)]
 
 
+def test_the_search_for_passages_keeps_no_copies_of_texts(spark, monkeypatch, tmp_path):
+    folders = (str(tmp_path / str(i)) for i in range(1000))
+    monkeypatch.setattr(scratch, "new_run_folder", lambda spark, label: next(folders))
+    rng = np.random.default_rng(5)
+    # Made up: long words, so that the texts outweigh all that is kept of their words.
+    rows = [(i, " ".join(rng.bytes(300).hex() for _ in range(40))) for i in range(150)]
+    assert repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*") if f.is_file()) < sum(len(t) for _, t in rows) / 4
+
+
 def test_a_common_phrase_hides_no_near_copies(spark):
     phrase = prose(40, 5)
     later = [prose(41 + i, 60).split(" ") for i in range(12)]
